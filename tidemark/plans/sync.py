@@ -45,7 +45,9 @@ def _pending_replay(landing: Landing, store: TableStore, lookback_minutes: int)
 
 def _freeze(replay: Replay) -> DataFrame:
     """Checkpoint the small per-run table so each write reuses it instead of recomputing it."""
-    facts = replay.run_facts.checkpoint(eager=True)
+    computed = replay.run_facts.persist(StorageLevel.MEMORY_AND_DISK)
+    facts = computed.checkpoint(eager=True)
+    computed.unpersist()
     replay.__dict__["run_facts"] = facts
     return facts
 
