@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from tidemark.functions import payload as P
 from tidemark.functions.text import strip
@@ -103,7 +104,7 @@ def project_users(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("seq", "record_id", "full_name", "email", "status", "payload_json")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _source_encoding(payloads: pd.Series) -> pd.Series:
     """Compact JSON in source key order with non-ASCII escaped, as the source app re-encodes."""
 
