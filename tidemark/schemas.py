@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,11 @@ QUARANTINE_TABLE = StructType([
     _s("reason", False), _s("payload", False),
 ])
 
+VERDICT_TABLE = StructType([
+    StructField("run_id", LongType(), False), _s("module", False), StructField("complete", BooleanType(), False),
+    StructField("last_page", IntegerType()), StructField("kept_records", LongType()), _s("reason"),
+])
+
 TABLES = {
     CONTACTS.table: RECORD_TABLE,
     DEALS.table: RECORD_TABLE,
@@ -89,6 +94,7 @@ TABLES = {
     "sync_state": STATE_TABLE,
     "sync_log": RUN_LOG_TABLE,
     "quarantine": QUARANTINE_TABLE,
+    "run_verdicts": VERDICT_TABLE,
 }
 
 OWNER_MAPPING_VIEW = "vw_owner_mapping"
