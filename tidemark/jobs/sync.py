@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.common import LOOKBACK_MINUTES, landing, new_store
-from tidemark.operators.merge import upsert
+from tidemark.operators.merge import last_write_per_key, upsert
 from tidemark.plans.replay import Replay
 from tidemark.plans.sync import SyncStopped, sync_entity as run_entity_cycle, sync_pending
 from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, USERS, ENTITIES
@@ -227,3 +227,24 @@ def sync_entity(spark: SparkSession, path: str) -> DataFrame:
     store = new_store(spark, "sync_entity")
     sync_pending(lnd.with_runs(lnd.runs.filter(F.col("job_id") < job_id)), store, LOOKBACK_MINUTES)
     return run_entity_cycle(lnd, store, CONTACTS.name, run_id, LOOKBACK_MINUTES)
+
+
+def jdbc_upsert_sink(spark: SparkSession, path: str) -> DataFrame:
+    """The synced contacts upserted batch by batch into a relational table, read back.
+
+    The database is an embedded in-memory Derby created for this run; it lives in
+    this process only. Pass another JDBC URL to :class:`JdbcTable` for a real one.
+    """
+    from tidemark.sinks.jdbc import RECORD_COLUMN_TYPES, JdbcTable, upsert_batches
+
+    replay = Replay(landing(spark, path), LOOKBACK_MINUTES)
+    lines = replay.written_lines(CONTACTS.module)
+    per_batch = last_write_per_key(lines, ["run_id", "record_id"], "seq").select(
+        F.col("run_id").alias("batch_id"), *RECORD_COLUMNS
+    )
+    order = [r["run_id"] for r in replay.written_runs(CONTACTS.module).select("run_id").orderBy("run_id").collect()]
+    token = new_store(spark, "jdbc_upsert_sink").namespace
+    target = JdbcTable(spark, f"jdbc:derby:memory:{token};create=true", "contacts_raw", RECORD_COLUMN_TYPES,
+                       ["record_id"])
+    upsert_batches(target, per_batch, order, "contacts_stage")
+    return target.read().select(*RECORD_COLUMNS)
