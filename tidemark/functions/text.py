@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's str.strip() treats as white space: the ASCII controls
-# \t \n \v \f \r and \x1c-\x1f, space, \x85, \xa0,  ,  - ,
-#  ,  ,  ,   and 　. Spark's trim() only removes spaces.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Characters Python's str.strip() treats as white space: \t \n \v \f \r, \x1c-\x1f,
+# space, \x85, \xa0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+# Spark's trim() only removes spaces.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 _SUPPLEMENTARY = r"[^\x{10000}-\x{10FFFF}]"
 
 
 def strip(col: Column) -> Column:
-    """Remove leading and trailing white space, as Python's str.strip() does."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove leading and trailing white space, as Python's str.strip() does (no regex)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def utf16_length(col: Column) -> Column:

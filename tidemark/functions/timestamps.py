@@ -7,7 +7,7 @@ and offsets are subtracted as day-time intervals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip
@@ -50,7 +50,10 @@ def _seconds(whole: Column, fraction: Column) -> Column:
 
 
 def _iso(text: Column) -> Column:
-    p = _parts(text, ISO_PATTERN, ISO_PARTS)
+    return _iso_from_parts(_parts(text, ISO_PATTERN, ISO_PARTS))
+
+
+def _iso_from_parts(p: Column) -> Column:
     year = _part(p, 1).cast("int")
     local = F.try_make_timestamp_ntz(
         year,
@@ -65,8 +68,14 @@ def _iso(text: Column) -> Column:
     return F.when(year >= 1, local - offset)
 
 
+DAY_FIRST_PARTS = "$1|$2|$3|$4|$5|$6"
+
+
 def _day_first(text: Column) -> Column:
-    p = _parts(text, DAY_FIRST_PATTERN, "$1|$2|$3|$4|$5|$6")
+    return _day_first_from_parts(_parts(text, DAY_FIRST_PATTERN, DAY_FIRST_PARTS))
+
+
+def _day_first_from_parts(p: Column) -> Column:
     day, month, year, hour, minute = (_part(p, i).cast("int") for i in range(1, 6))
     second = _int_or(_part(p, 6), 0)
     valid = (hour < 24) & (minute < 60) & (second < 60) & (year >= 1)
@@ -83,6 +92,29 @@ def parse_utc(text: Column) -> Column:
     return F.coalesce(_iso(t), _day_first(t))
 
 
+def with_utc(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add ``columns`` (new name -> text column) parsed as :func:`parse_utc` does.
+
+    The parse runs as three projections: stripped text, the capture groups of
+    each form, then the assembled value. Each regex then runs once per value,
+    because the optimizer keeps a projection separate rather than copy a costly
+    expression into every place that uses it.
+    """
+    stripped = {f"_{out}_t": strip(F.col(src)) for out, src in columns.items()}
+    df = df.withColumns(stripped)
+    parts = {}
+    for out in columns:
+        t = F.col(f"_{out}_t")
+        parts[f"_{out}_iso"] = _parts(t, ISO_PATTERN, ISO_PARTS)
+        parts[f"_{out}_dmy"] = _parts(t, DAY_FIRST_PATTERN, DAY_FIRST_PARTS)
+    df = df.withColumns(parts)
+    values = {
+        out: F.coalesce(_iso_from_parts(F.col(f"_{out}_iso")), _day_first_from_parts(F.col(f"_{out}_dmy")))
+        for out in columns
+    }
+    return df.withColumns(values).drop(*stripped, *parts)
+
+
 def parse_utc_number(digits: Column) -> Column:
     """A JSON number read as time text: only eight digits (YYYYMMDD) form a valid date."""
     return F.when(

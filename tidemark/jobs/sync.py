@@ -111,10 +111,10 @@ def full_backfill(spark: SparkSession, path: str) -> DataFrame:
     lnd = landing(spark, path)
     replay = Replay(lnd, LOOKBACK_MINUTES)
     first = replay.run_facts.filter(F.col("written") & F.col("module").isin(CONTACTS.module, DEALS.module))
-    first_runs = first.groupBy("module").agg(F.min("run_id").alias("run_id")).select("run_id")
+    first_runs = [r["run_id"] for r in first.groupBy("module").agg(F.min("run_id").alias("run_id")).collect()]
     # Earlier failed jobs write nothing, so applying only the two first batches is the same replay.
     store = new_store(spark, "full_backfill")
-    sync_pending(lnd.with_runs(lnd.runs.join(first_runs, "run_id", "left_semi")), store, LOOKBACK_MINUTES)
+    sync_pending(lnd.with_runs(lnd.runs.filter(F.col("run_id").isin(first_runs))), store, LOOKBACK_MINUTES)
     return _both_tables(store)
 
 

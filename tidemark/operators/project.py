@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import payload as P
-from tidemark.functions.timestamps import parse_utc, parse_utc_number
+from tidemark.functions.timestamps import parse_utc_number, with_utc
 
 RECORD_ROW = (
     "record_id", "owner_id", "owner_name", "created_time_utc", "modified_time_utc", "payload_json",
@@ -49,14 +49,10 @@ def project_records(lines: DataFrame) -> DataFrame:
         P.string_only(modified).alias("_modified"),
         F.when(P.field_type(modified) == "number", P.text_of(modified)).alias("_modified_number"),
     )
-    # Times are parsed in a second projection over plain columns, which keeps
-    # each parse small enough for whole-stage code generation.
-    modified_utc = parse_utc(F.col("_modified"))
-    return extracted.select(
-        *lines.columns, "is_object", "record_id", "owner_id", "owner_name",
-        parse_utc(F.col("_created")).alias("created_time_utc"),
-        modified_utc.alias("modified_time_utc"),
-        F.coalesce(modified_utc, parse_utc_number(F.col("_modified_number"))).alias("mark_time"),
+    timed = with_utc(extracted, {"created_time_utc": "_created", "modified_time_utc": "_modified"})
+    return timed.select(
+        *lines.columns, "is_object", "record_id", "owner_id", "owner_name", "created_time_utc", "modified_time_utc",
+        F.coalesce(F.col("modified_time_utc"), parse_utc_number(F.col("_modified_number"))).alias("mark_time"),
         F.col("payload").alias("payload_json"),
     )
 

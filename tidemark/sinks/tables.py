@@ -71,8 +71,10 @@ class TableStore:
             if versions:
                 location = self._version_path(table, versions[-1])
             else:
+                # An empty committed version: a folder with only the commit marker.
                 location = self._version_path(table, 0)
-                self.spark.createDataFrame([], schema).write.parquet(location)
+                self._fs.mkdirs(self._path(table, "v00000000"))
+                self._fs.create(self._path(table, "v00000000", "_SUCCESS")).close()
             if self.spark.catalog.tableExists(self.qualified(table)):
                 self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
             else:
