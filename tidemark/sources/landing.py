@@ -75,11 +75,25 @@ def read_landing(spark: SparkSession, path: str, names: dict[str, str] | None =
     return Landing(
         runs=load("runs", RUN_COLUMNS),
         pages=load("pages", PAGE_COLUMNS),
-        records=load("records", RECORD_COLUMNS),
-        users=load("users", USER_COLUMNS),
+        records=spread(load("records", RECORD_COLUMNS)),
+        users=spread(load("users", USER_COLUMNS)),
     )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Give every core a share of the parsing when the landed files yield too few splits.
+
+    A large landing has far more splits than cores and is left as it is. A small
+    one (a single file with one row group reads as one task) is hash-partitioned
+    by ``seq``, which is also the partitioning the de-duplication of copies needs.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "seq")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``seq``: a page landed twice repeats identical lines."""
     return lines.dropDuplicates(["seq"])
