@@ -22,7 +22,7 @@ from tidemark.operators import constraints as C
 from tidemark.operators import project as proj
 from tidemark.operators.pages import lines_of_complete_runs
 from tidemark.schemas import RECORD_MODULES, USERS
-from tidemark.sources.landing import distinct_lines
+from tidemark.sources.landing import changed_since, distinct_lines
 
 INCREMENTAL_SINCE = "2024-02-15 00:00:00"
 HOT_KEYS_PER_MODULE = 20
@@ -61,9 +61,7 @@ def page_cutoff(spark: SparkSession, path: str) -> DataFrame:
 
 def incremental_scan(spark: SparkSession, path: str, since: str = INCREMENTAL_SINCE) -> DataFrame:
     """Lines modified at or after ``since`` (inclusive), plus undated lines, from every run."""
-    lines = _all_record_lines(spark, path)
-    bound = F.lit(since).cast("timestamp_ntz")
-    kept = lines.filter(F.col("modified_time_utc").isNull() | (F.col("modified_time_utc") >= bound))
+    kept = changed_since(_all_record_lines(spark, path), "modified_time_utc", since)
     return kept.select("seq", "module", "run_id", "modified_time_utc", "payload")
 
 

@@ -97,3 +97,12 @@ def spread(lines: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``seq``: a page landed twice repeats identical lines."""
     return lines.dropDuplicates(["seq"])
+
+
+def changed_since(lines: DataFrame, time_column: str, since: datetime | str) -> DataFrame:
+    """Lines modified at or after ``since`` (inclusive), keeping undated ones: re-reading is harmless.
+
+    On a stored table's typed column the filter reaches the parquet scan.
+    """
+    t = F.col(time_column)
+    return lines.filter(t.isNull() | (t >= _ntz(since)))
