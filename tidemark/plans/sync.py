@@ -84,7 +84,9 @@ def sync_pending(
     there would.
     """
     replay = _pending_replay(landing, store, lookback_minutes)
-    replay.__dict__["record_lines"] = replay.record_lines.persist(StorageLevel.MEMORY_AND_DISK)
+    # Both line sets feed the per-run facts and then the upserts; keep them for the call.
+    for lines in ("record_lines", "user_lines"):
+        replay.__dict__[lines] = getattr(replay, lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         facts = _freeze(replay)
         for e in ENTITIES:
@@ -98,6 +100,7 @@ def sync_pending(
         store.append("sync_log", log)
     finally:
         replay.record_lines.unpersist()
+        replay.user_lines.unpersist()
     return store.read("sync_log").join(facts.filter("pending").select("run_id"), "run_id", "left_semi")
 
 
