@@ -13,7 +13,7 @@ LANDED_TABLES = ("crm_runs", "crm_pages", "crm_records", "user_records")
 
 def _norm(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else float(f"{value:.9g}")
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
