@@ -6,6 +6,6 @@ SELECT r.run_id, r.module, r.trigger_type, r.started_at,
             ELSE (SELECT count(DISTINCT seq) FROM crm_records c WHERE c.run_id = r.run_id) END AS lines,
        (SELECT min(fetched_at) FROM crm_pages p WHERE p.run_id = r.run_id) AS first_fetch,
        (SELECT max(fetched_at) FROM crm_pages p WHERE p.run_id = r.run_id) AS last_fetch,
-       epoch_us((SELECT max(fetched_at) FROM crm_pages p WHERE p.run_id = r.run_id)) / 1e6 - epoch_us(r.started_at) / 1e6
+       (epoch_us((SELECT max(fetched_at) FROM crm_pages p WHERE p.run_id = r.run_id)) - epoch_us(r.started_at)) / 1e6
          AS duration_seconds
 FROM crm_runs r
