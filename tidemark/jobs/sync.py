@@ -16,7 +16,6 @@ from tidemark.plans.replay import Replay
 from tidemark.plans.sync import SyncStopped, sync_entity as run_entity_cycle, sync_pending
 from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, USERS, ENTITIES
 from tidemark.sinks.tables import TableStore
-from tidemark.sources.landing import Landing
 
 RECORD_COLUMNS = (
     "record_id", "owner_id", "owner_name", "created_time_utc", "modified_time_utc", "payload_json",
