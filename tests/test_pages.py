@@ -23,7 +23,7 @@ def test_page_walk_decides_completeness(spark):
     b.run(5, 5, "Contacts").page(5, "Contacts", 1, status=304, more=None)
     # 6: page 2 missing
     b.run(6, 6, "Contacts").page(6, "Contacts", 1, more=True, records=[{"id": "e"}]).page(6, "Contacts", 3)
-    # 7: unreadable page 2
+    # 7: unreadable page 2 (the error text is made up for the test)
     b.run(7, 7, "Contacts").page(7, "Contacts", 1, more=True).page(7, "Contacts", 2, more=None, error="truncated")
     # 8: no pages at all
     b.run(8, 8, "Contacts")

@@ -245,5 +245,5 @@ def jdbc_upsert_sink(spark: SparkSession, path: str) -> DataFrame:
     token = new_store(spark, "jdbc_upsert_sink").namespace
     target = JdbcTable(spark, f"jdbc:derby:memory:{token};create=true", "contacts_raw", RECORD_COLUMN_TYPES,
                        ["record_id"])
-    upsert_batches(target, per_batch, order, "contacts_stage")
+    upsert_batches(target, per_batch, order)
     return target.read().select(*RECORD_COLUMNS)
