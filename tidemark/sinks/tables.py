@@ -20,6 +20,9 @@ from tidemark.operators.owners import owner_mapping_view_sql
 from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, TABLES, USERS
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+# Within each written file, rows are ordered by these columns so that parquet min/max
+# statistics let time-bounded reads skip row groups (a local sort, no shuffle).
+SORT_WITHIN_FILES = {CONTACTS.table: "modified_time_utc", DEALS.table: "modified_time_utc"}
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -99,7 +102,10 @@ class TableStore:
         versions = self._versions(table)
         location = self._version_path(table, (versions[-1] + 1) if versions else 1)
         schema = self.tables[table]
-        df.select(*schema.fieldNames()).write.parquet(location)
+        out = df.select(*schema.fieldNames())
+        if table in SORT_WITHIN_FILES:
+            out = out.sortWithinPartitions(SORT_WITHIN_FILES[table])
+        out.write.parquet(location)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
 
     def append(self, table: str, df: DataFrame) -> None:
