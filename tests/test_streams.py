@@ -3,7 +3,7 @@ import uuid
 
 from test_sync import _landing, _rows
 
-from tidemark.jobs.common import work_root
+from tidemark.sinks.scratch import shared_folder
 from tidemark.plans.sync import sync_pending
 from tidemark.sinks.tables import TableStore
 from tidemark.streaming.runs import marker_stream, run_stream, sync_handler
@@ -11,7 +11,7 @@ from tidemark.streaming.runs import marker_stream, run_stream, sync_handler
 
 def _store(spark):
     token = uuid.uuid4().hex[:10]
-    return TableStore(spark, f"{work_root(spark)}/tests/{token}", f"s_{token}").ensure_tables()
+    return TableStore(spark, f"{shared_folder(spark)}/tests/{token}", f"s_{token}").ensure_tables()
 
 
 def test_stream_of_markers_landed_in_steps_with_restarts_equals_batch(spark):

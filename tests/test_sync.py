@@ -5,7 +5,7 @@ import pytest
 from landing_builder import LandingBuilder
 from pyspark.sql import functions as F
 
-from tidemark.jobs.common import work_root
+from tidemark.sinks.scratch import shared_folder
 from tidemark.plans.replay import Replay
 from tidemark.plans.sync import BatchRejected, SyncStopped, sync_entity, sync_pending
 from tidemark.sinks.tables import TableStore
@@ -13,7 +13,7 @@ from tidemark.sinks.tables import TableStore
 
 def _store(spark):
     token = uuid.uuid4().hex[:10]
-    return TableStore(spark, f"{work_root(spark)}/tests/{token}", f"t_{token}").ensure_tables()
+    return TableStore(spark, f"{shared_folder(spark)}/tests/{token}", f"t_{token}").ensure_tables()
 
 
 def _landing(spark):

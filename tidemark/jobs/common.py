@@ -7,24 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 from tidemark.plans.replay import Replay
+from tidemark.sinks.scratch import shared_folder
 from tidemark.sinks.tables import TableStore
 from tidemark.sources.landing import Landing, read_landing
 
 LOOKBACK_MINUTES = 5
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; jobs keep their stores under it."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return root.rstrip("/")
-
-
 def new_store(spark: SparkSession, purpose: str) -> TableStore:
     """A fresh, empty store for one job run, under the session's checkpoint folder."""
     token = uuid.uuid4().hex[:12]
-    return TableStore(spark, f"{work_root(spark)}/tidemark/{purpose}-{token}", f"tm_{purpose}_{token}").ensure_tables()
+    return TableStore(spark, f"{shared_folder(spark)}/tidemark/{purpose}-{token}", f"tm_{purpose}_{token}").ensure_tables()
 
 
 def landing(spark: SparkSession, path: str) -> Landing:
