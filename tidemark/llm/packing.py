@@ -47,11 +47,11 @@ class OpenSequences:
             free, number = self.length, self.started
             self.started += 1
         if left := free - size:
-            if self.open == self.limit:
-                self._take((self.free & -self.free).bit_length() - 1)
             self.by_free[left].append(number)
             self.free |= 1 << left
             self.open += 1
+            if self.open > self.limit:
+                self._take((self.free & -self.free).bit_length() - 1)
         return number, self.length - free
 
 
@@ -81,13 +81,14 @@ def pack(
                 part, pieces, out = batch.iloc[lo : lo + 512], [], []
                 for doc_id, ids in zip(part["doc_id"], encode(part["text"].tolist())):
                     ids += end
+                    doc_id = None if doc_id is None else int(doc_id)
                     pieces += [(doc_id, i, at // 4, ids[at : at + width]) for i, at in enumerate(range(0, len(ids), width))]
                 # Among the pieces at hand the longest go first; short ones then fill what is left.
                 for doc_id, piece, start, held in sorted(pieces, key=lambda p: -len(p[3])):
                     number, offset = sequences.place(len(held) // 4)
                     out.append((doc_id, piece, start, len(held) // 4, held, first + number, offset))
-                frame = pd.DataFrame(out, columns=names)
-                frame["doc_id"] = frame["doc_id"].astype("Int64")
-                yield frame
+                columns = dict(zip(names, zip(*out)))
+                yield pd.DataFrame(columns | {"doc_id": pd.array(columns["doc_id"], dtype="Int64")})
 
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(packed, SCHEMA)
+    # Long numbers with nulls would reach Python as floats; as text they stay exact.
+    return docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(packed, SCHEMA)

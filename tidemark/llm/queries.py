@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, language, mixing, packing, simhash
+from tidemark.llm import exact_dedup, language, language_model, line_dedup, mixing, packing, sharding, simhash, token_files, vector_dedup
+from tidemark.sinks.scratch import scratch_folder
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +55,47 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack(_documents(spark, folder), vocabulary)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A uniform shuffle of all documents into 40 shards of equal row counts."""
+    dealt = sharding.shard(_documents(spark, folder), shards=40)
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    return dealt.select(
+        "doc_id",
+        (F.length(data) + 16).cast("long").alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, in order, and read every document back."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_tokens(_documents(spark, folder), scratch_folder(spark, "token-ids"), vocabulary)
+    documents = token_files.read_tokens(files)
+    return documents.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the runs of lines, 50 words and longer, that an earlier place has."""
+    return line_dedup.drop_repeated_lines(_documents(spark, folder)).select("doc_id", "removed_lines", "source_ids", "text")
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents under a model learned on four of five folds."""
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(_remainder(5) == 1, F.lit(False))
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosines reach 0.98."""
+    found = vector_dedup.mark_similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.98)
+    return found.select("vec_id", "n_links", "component_id", "kept")

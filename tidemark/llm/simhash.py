@@ -118,7 +118,7 @@ def _links(left: np.ndarray, right: np.ndarray, distance: int) -> tuple[np.ndarr
     for lo in range(0, len(left), QUERY_ROWS):
         query, leaf = _search(levels, left[lo : lo + QUERY_ROWS], distance)
         merge_labels(label, query + lo, leaf + len(left))
-    child = np.flatnonzero(label != np.arange(len(every)))
+    child = np.flatnonzero(every != every[label])
     return every[child], every[label[child]]
 
 
