@@ -114,7 +114,8 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFram
     runs = stored(repeated_runs(base, run_words), "repeated-runs")
     lines = runs.select("uid", F.explode(F.sequence("line_from", "line_to")).alias("line"), "source_id")
     removed = lines.groupBy("uid").agg(F.array_sort(F.collect_set("line")).alias("removed"), F.array_sort(F.collect_set("source_id")).alias("sources"))
-    joined = base.join(removed, "uid", "left").withColumn("content", _text_lines(F.col("doc.text")))
+    # What is removed grows with the corpus: never broadcast it.
+    joined = base.join(removed.hint("merge"), "uid", "left").withColumn("content", _text_lines(F.col("doc.text")))
     stay = F.array_except(F.sequence(F.lit(0), F.size("content") - 1), F.col("removed"))
     left = F.array_join(F.transform(stay, lambda i: F.get("content", i)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(left)
