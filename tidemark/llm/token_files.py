@@ -145,4 +145,5 @@ def read_tokens(files: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"doc_id": doc_ids, "start": held.starts[lo:hi] + first, "ids": [ids[a:b] for a, b in spans]})
                     lo = hi
 
-    return files.select("path", "start").repartition("path").mapInPandas(read, "doc_id long, start long, ids binary")
+    # A number given keeps Spark from merging these few, tiny rows into one task.
+    return files.select("path", "start").repartition(max(1, files.count()), "path").mapInPandas(read, "doc_id long, start long, ids binary")
