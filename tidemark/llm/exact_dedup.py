@@ -129,4 +129,5 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     base = numbered(docs, "exact-dedup")
     text = F.coalesce(F.col("doc.text"), F.lit("")).cast("binary")
     groups = duplicate_groups(base.select("uid", F.col("doc.doc_id").alias("doc_id"), text.alias("data")))
-    return unpacked(base.join(groups.where("uid != keep_uid").select("uid"), "uid", "left_anti"))
+    dropped = groups.where("uid != keep_uid").select("uid")
+    return unpacked(base.join(dropped.hint("merge"), "uid", "left_anti"))  # grows with the corpus: never broadcast

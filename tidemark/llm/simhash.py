@@ -202,4 +202,4 @@ def drop_near_copies(docs: DataFrame, words_per_shingle: int = 3, distance: int
     """The input without all but one row of each group that `mark_near_copies` finds."""
     base = numbered(docs, "near-dedup")
     dropped = _grouped(base, words_per_shingle, distance).where("uid != head").select("uid")
-    return unpacked(base.join(dropped, "uid", "left_anti"))
+    return unpacked(base.join(dropped.hint("merge"), "uid", "left_anti"))  # grows with the corpus: never broadcast
