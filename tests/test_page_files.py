@@ -60,3 +60,11 @@ def test_truncated_page_file_fails_the_read(spark):
     (folder / "page-1.json").write_text('{"data": ["{\\"id\\": \\"1\\"}"], "info": {"more_rec')
     with pytest.raises(Exception):
         read_page_files(spark, str(root)).collect()
+
+
+def test_long_pages_keep_all_records_in_order(spark):
+    records = [str(i) for i in range(1500)]
+    pages = spark.createDataFrame([("Contacts", 3, p, None, records) for p in (1, 2)], "module string, run_id long, page_no int, more_records boolean, records array<string>")
+    lines = page_lines(pages).orderBy("seq").collect()
+    assert [(r["page_no"], r["payload"]) for r in lines] == [(p, x) for p in (1, 2) for x in records]
+    assert len({r["seq"] for r in lines}) == 3000

@@ -68,3 +68,8 @@ def test_bad_json_is_flagged(spark):
     got = [r["is_object"] for r in _records(spark, ['{"id": "1"}', "[1]", '{"id": "1"', "null", ' {"a":1}'])
            .orderBy("seq").collect()]
     assert got == [True, False, False, False, True]
+
+
+def test_text_after_the_object_is_not_one_object(spark):
+    texts = ['{"id":"1"} x', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":"1"}] [', '{"id":"1"}}', '{"id":"1"} \n', '{}']
+    assert [r["is_object"] for r in _records(spark, texts).collect()] == [False, False, False, False, False, True, True]

@@ -117,3 +117,63 @@ def test_stored_time_filter_reaches_the_parquet_scan(spark):
     q = store.read("contacts_raw").filter(F.col("modified_time_utc") >= F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(modified_time_utc), GreaterThanOrEqual(modified_time_utc" in plan
+
+
+def _files(store, table):
+    return sorted(r[0] for r in store.rows_by_run(table).selectExpr("_metadata.file_path").distinct().collect())
+
+
+def test_only_new_runs_are_written(spark):
+    lnd = _landing(spark)
+    store = _store(spark)
+    sync_pending(lnd.with_runs(lnd.runs.filter("run_id < 3")), store)
+    contacts, log = _files(store, "contacts_raw"), _files(store, "sync_log")
+    sync_pending(lnd.with_runs(lnd.runs.filter("run_id < 4")), store)
+    assert _files(store, "contacts_raw") == contacts and _rows(store.read("users_raw"), "record_id") == [("7",)]
+    after = _files(store, "sync_log")
+    assert set(log) < set(after)
+    assert sync_pending(lnd.with_runs(lnd.runs.filter("run_id < 4")), store).count() == 0
+    assert _files(store, "sync_log") == after
+
+
+def test_a_half_written_run_is_replaced(spark):
+    lnd = _landing(spark)
+    store = _store(spark)
+    half = Replay(lnd).run_rows("Contacts").filter("run_id = 1").withColumn("payload_json", F.lit("broken"))
+    store.write("contacts_raw", half.limit(1))
+    sync_pending(lnd, store)
+    assert store.rows_by_run("contacts_raw").filter("payload_json = 'broken'").count() == 0
+    assert store.read("contacts_raw").count() == 2
+
+
+def test_bounds_after_a_stop_ignore_marks_of_runs_applied_again(spark):
+    lnd = _landing(spark)
+    straight, stopped = _store(spark), _store(spark)
+    want = _rows(sync_pending(lnd, straight).filter("written"), "run_id", "mark_before", "incremental_from_utc", "mark_after")
+    with pytest.raises(SyncStopped):
+        sync_pending(lnd, stopped, stop_after_data_of="deals")  # the contacts marks are saved by then
+    assert stopped.read("sync_state").count() == 1
+    assert _rows(sync_pending(lnd, stopped).filter("written"), "run_id", "mark_before", "incremental_from_utc", "mark_after") == want
+
+
+def test_later_modules_wait_for_a_missing_run(spark):
+    b = LandingBuilder()
+    b.run(1, 1, "Deals", hours=0).page(1, "Deals", 1, records=[{"id": "D1"}])
+    b.run(2, 2, "Contacts", hours=24).page(2, "Contacts", 1, records=[{"id": "1"}])
+    b.run(3, 2, "users", hours=25).page(3, "users", 1, records=[{"id": "7"}])
+    log = sync_pending(b.build(spark), _store(spark))
+    assert {r["run_id"]: r["written"] for r in log.collect()} == {1: False, 2: True, 3: False}
+
+
+def test_owner_mapping_view(spark):
+    store = _store(spark)
+    b = LandingBuilder()
+    owned = [("1", "7", "Old name"), ("2", "7", "New name"), ("3", "8", None), ("4", "9", "Nobody's"), ("5", "10", "Kept")]
+    records = [{"id": i, "Owner": {"id": o, "name": n}} for i, o, n in owned]
+    b.run(1, 1, "Contacts", hours=0).page(1, "Contacts", 1, records=records)
+    b.run(2, 1, "Deals", hours=1).page(2, "Deals", 1, records=[{"id": "1", "Owner": {"id": "7", "name": "Old name"}}, {"id": "2"}])
+    people = [{"id": "7", "full_name": "Seven", "email": "s@x"}, {"id": "8", "full_name": "Eight"}, {"id": "11", "full_name": "Idle"}]
+    b.run(3, 1, "users", hours=2).page(3, "users", 1, records=people)
+    sync_pending(b.build(spark), store)
+    found = sorted((r["owner_id"], r["owner_name"], r["email"]) for r in store.read("vw_owner_mapping").collect())
+    assert found == [("10", "Kept", None), ("7", "Seven", "s@x"), ("7", "Seven", "s@x"), ("8", "Eight", None), ("9", "Nobody's", None)]

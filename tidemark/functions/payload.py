@@ -38,8 +38,13 @@ def parse(payload: Column) -> Column:
 
 
 def is_object(payload: Column, parsed: Column) -> Column:
-    """True when the payload is exactly one JSON object (JSON allows space, tab, CR and LF before it)."""
-    return parsed.isNotNull() & payload.rlike(r"^[ \t\n\r]*\{")
+    """True when the payload is exactly one JSON object (JSON allows space, tab, CR and LF before it).
+
+    The parser stops after the first value and ignores what follows. Text after the object
+    shows when the payload must also parse inside an array and inside an object.
+    """
+    inside = [F.try_parse_json(F.concat(F.lit(a), payload, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
+    return parsed.isNotNull() & payload.rlike(r"^[ \t\n\r]*\{") & inside[0] & inside[1]
 
 
 def field(parsed: Column, name: str) -> Column:

@@ -155,7 +155,7 @@ def quarantine_rows(spark: SparkSession, path: str) -> DataFrame:
 def quarantine_records(spark: SparkSession, path: str) -> DataFrame:
     """Scanned contact and deal lines that cannot be stored, with the first reason, kept in a side table."""
     store = new_store(spark, "quarantine")
-    store.replace("quarantine", quarantine_rows(spark, path))
+    store.write("quarantine", quarantine_rows(spark, path))
     return store.read("quarantine")
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.common import LOOKBACK_MINUTES, landing, new_store
-from tidemark.operators.merge import last_write_per_key, upsert
+from tidemark.operators.merge import last_write_per_key
 from tidemark.plans.replay import Replay
-from tidemark.plans.sync import SyncStopped, sync_entity as run_entity_cycle, sync_pending
+from tidemark.plans.sync import SyncStopped, freeze, sync_entity as run_entity_cycle, sync_pending
 from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, USERS, ENTITIES
 from tidemark.sinks.tables import TableStore
 
@@ -109,11 +109,12 @@ def full_backfill(spark: SparkSession, path: str) -> DataFrame:
     """Contacts and deals from each module's first written batch alone, a full read from empty tables."""
     lnd = landing(spark, path)
     replay = Replay(lnd, LOOKBACK_MINUTES)
+    freeze(replay)
     first = replay.run_facts.filter(F.col("written") & F.col("module").isin(CONTACTS.module, DEALS.module))
     first_runs = [r["run_id"] for r in first.groupBy("module").agg(F.min("run_id").alias("run_id")).collect()]
-    # Earlier failed jobs write nothing, so applying only the two first batches is the same replay.
     store = new_store(spark, "full_backfill")
-    sync_pending(lnd.with_runs(lnd.runs.filter(F.col("run_id").isin(first_runs))), store, LOOKBACK_MINUTES)
+    for e in (CONTACTS, DEALS):
+        store.write(e.table, replay.run_rows(e.module).filter(F.col("run_id").isin(first_runs)))
     return _both_tables(store)
 
 
@@ -124,12 +125,9 @@ def incremental_sync(spark: SparkSession, path: str) -> DataFrame:
     sync_pending(lnd.jobs_started_before(INCREMENTAL_FROM), store, LOOKBACK_MINUTES)
     baseline_keys = _both_tables(store).select("module", "record_id").checkpoint(eager=True)
     sync_pending(lnd, store, LOOKBACK_MINUTES)
-    later = Replay(lnd.jobs_started_from(INCREMENTAL_FROM), LOOKBACK_MINUTES)
-    written_keys = (
-        later.written_lines(CONTACTS.module).select(F.lit(CONTACTS.module).alias("module"), "record_id")
-        .unionByName(later.written_lines(DEALS.module).select(F.lit(DEALS.module).alias("module"), "record_id"))
-        .distinct()
-    )
+    before = lnd.jobs_started_before(INCREMENTAL_FROM).runs.select("run_id")
+    keys = lambda e: store.rows_by_run(e.table).select(F.lit(e.module).alias("module"), "record_id", "run_id")
+    written_keys = keys(CONTACTS).unionByName(keys(DEALS)).join(before, "run_id", "left_anti").select("module", "record_id").distinct()
     action = F.when(F.col("_base").isNull(), F.lit("insert")).otherwise(F.lit("update"))
     out = (
         _both_tables(store)
@@ -195,11 +193,12 @@ def _upsert_one_batch(spark: SparkSession, path: str, module: str, purpose: str)
     e = next(x for x in ENTITIES if x.module == module)
     store = new_store(spark, purpose)
     sync_pending(lnd.jobs_started_before(UPSERT_TARGET_BEFORE), store, LOOKBACK_MINUTES)
-    run_id = _first_written_after(Replay(lnd, LOOKBACK_MINUTES), module, UPSERT_TARGET_BEFORE)
+    replay = Replay(lnd, LOOKBACK_MINUTES)
+    freeze(replay)
+    run_id = _first_written_after(replay, module, UPSERT_TARGET_BEFORE)
     if run_id is None:
         return store.read(e.table).select(*(USER_COLUMNS if module == USERS.module else RECORD_COLUMNS))
-    source = Replay(lnd.with_runs(lnd.runs.filter(F.col("run_id") == run_id)), LOOKBACK_MINUTES).batch_rows(module)
-    store.replace(e.table, upsert(store.read(e.table), source, ["record_id"]))
+    store.write(e.table, replay.run_rows(module).filter(F.col("run_id") == run_id))
     return store.read(e.table).select(*(USER_COLUMNS if module == USERS.module else RECORD_COLUMNS))
 
 

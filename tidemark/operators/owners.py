@@ -1,7 +1,9 @@
-"""Owner mapping: who owns the stored contacts and deals, and what is their email."""
+"""Owner mapping: who owns the stored records, and what is their email."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,28 +22,15 @@ def owner_union(*record_tables: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def owner_mapping(owners: DataFrame, users: DataFrame) -> DataFrame:
-    """Each distinct owner pair with the directory's name (an empty one wins) and email.
+def owner_mapping_sql(record_tables: Sequence[str], users: str) -> str:
+    """SQL for a view that names every owner seen in any of the tables.
 
-    One row per pair, not per owner: an owner seen under two names gives two
-    rows, which may be identical. Users who own nothing are absent.
+    Each pair of owner id and name seen on records gives one row, so an owner seen under two
+    names gives two. The user directory's name, even an empty one, comes before the records'.
     """
-    u = users.select(F.col("record_id").alias("owner_id"), F.col("full_name").alias("_full_name"), "email")
-    return owners.join(u, "owner_id", "left").select(
-        "owner_id",
-        F.coalesce(F.col("_full_name"), F.col("owner_name")).alias("owner_name"),
-        "email",
-    )
-
-
-def owner_mapping_view_sql(contacts: str, deals: str, users: str) -> str:
-    """The owner mapping as SQL over stored tables, for a catalog view."""
+    seen = " UNION ALL ".join(f"SELECT owner_id, owner_name FROM {table}" for table in record_tables)
     return f"""
-SELECT o.owner_id, COALESCE(u.full_name, o.owner_name) AS owner_name, u.email
-FROM (
-  SELECT owner_id, owner_name FROM {contacts} WHERE owner_id IS NOT NULL
-  UNION
-  SELECT owner_id, owner_name FROM {deals} WHERE owner_id IS NOT NULL
-) o
-LEFT JOIN {users} u ON u.record_id = o.owner_id
-"""
+        WITH seen AS (SELECT DISTINCT * FROM ({seen}) WHERE owner_id IS NOT NULL),
+             directory AS (SELECT record_id AS owner_id, full_name, email FROM {users})
+        SELECT owner_id, ifnull(full_name, owner_name) AS owner_name, email
+        FROM seen LEFT JOIN directory USING (owner_id)"""

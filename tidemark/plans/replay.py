@@ -40,6 +40,7 @@ class Replay:
     ``marks_before`` (``entity_name``, ``last_modified_time_utc``) holds the marks
     saved before these runs; ``pending`` (a boolean column over ``landing.runs``)
     marks the runs to apply, the other runs only inform the job skip rule.
+    ``alone`` applies each run by itself, whatever the earlier modules of its job did.
     """
 
     def __init__(
@@ -48,10 +49,12 @@ class Replay:
         lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES,
         marks_before: DataFrame | None = None,
         pending: Column | None = None,
+        alone: bool = False,
     ) -> None:
         self.landing = landing
         self.lookback_minutes = lookback_minutes
         self.marks_before = marks_before
+        self.alone = alone
         self.pending = pending if pending is not None else F.lit(True)
 
     # ------------------------------------------------------------------ runs
@@ -124,8 +127,10 @@ class Replay:
         )
         ok = complete & (F.greatest(*[F.col(c) for c in C.COUNT_COLUMNS]) == 0)
         facts = facts.withColumn("ok", F.coalesce(ok, F.lit(False)))
-        first_fail = F.min(F.when(~F.col("ok"), F.col("rank"))).over(Window.partitionBy("job_id"))
-        facts = facts.withColumn("written", F.col("ok") & F.coalesce(F.col("rank") < first_fail, F.lit(True)))
+        # A module is written only after every earlier one of its job was; a missing run counts as failed.
+        earlier = Window.partitionBy("job_id").orderBy("rank").rangeBetween(Window.unboundedPreceding, -1)
+        before_ok = F.size(F.collect_set(F.when(F.col("ok"), F.col("rank"))).over(earlier)) == F.col("rank") - 1
+        facts = facts.withColumn("written", F.col("ok") & (F.lit(self.alone) | before_ok))
 
         chain = Window.partitionBy("module").orderBy("run_id")
         written_mark = F.when(F.col("written") & F.col("pending"), F.col("batch_mark"))
@@ -169,33 +174,12 @@ class Replay:
         winners = last_write_per_key(self.written_lines(module), ["record_id"], "seq")
         return winners.select(*row, "last_synced_at_utc")
 
-    # -------------------------------------------------------------- reports
-    def job_report(self) -> DataFrame:
-        """One row per job: trigger, status, and rows, bound and mark of each module."""
-        f = self.run_facts
-
-        def of(module: str, col: str) -> Column:
-            return F.max(F.when((F.col("module") == module) & F.col("written"), F.col(col)))
-
-        per_job = f.groupBy("job_id").agg(
-            F.min_by("trigger_type", "run_id").alias("trigger_type"),
-            F.min_by("force_full", "run_id").alias("force_full"),
-            F.count_if(F.col("written")).alias("_written"),
-            of("Contacts", "lines").alias("contacts_rows"),
-            of("Contacts", "since_utc").alias("contacts_since"),
-            of("Contacts", "batch_mark").alias("contacts_mark"),
-            of("Deals", "lines").alias("deals_rows"),
-            of("Deals", "since_utc").alias("deals_since"),
-            of("Deals", "batch_mark").alias("deals_mark"),
-            of("users", "lines").alias("users_rows"),
-        )
-        status = F.when(F.col("_written") == len(ENTITIES), F.lit("ok")).otherwise(F.lit("failed"))
-        return per_job.select(
-            "job_id", "trigger_type", "force_full", status.alias("status"),
-            "contacts_rows", "contacts_since", "contacts_mark",
-            "deals_rows", "deals_since", "deals_mark", "users_rows",
-        )
+    def run_rows(self, module: str) -> DataFrame:
+        """The applied batches, each reduced to its last arrival per key, with ``run_id``."""
+        row = USER_ROW if module == "users" else RECORD_ROW
+        return last_write_per_key(self.written_lines(module), ["run_id", "record_id"], "seq").select("run_id", *row, "last_synced_at_utc")
 
+    # -------------------------------------------------------------- reports
     def run_report(self) -> DataFrame:
         """One row per applied run: what it fetched, the bound it started from, the mark it saved."""
         return self.written_runs().select(
@@ -207,14 +191,9 @@ class Replay:
             F.col("batch_mark").alias("last_modified_written_utc"),
         )
 
-    def marks_after(self) -> DataFrame:
-        """The saved mark of each entity after the applied runs (absent when never marked)."""
-        runs = self.written_runs().filter(F.col("module").isin(*RECORD_MODULES))
-        last = runs.filter(F.col("batch_mark").isNotNull()).groupBy("entity_name").agg(
-            F.max_by(F.struct("batch_mark", "started_at"), "run_id").alias("m")
-        )
-        return last.select(
-            "entity_name",
-            F.col("m.batch_mark").alias("last_modified_time_utc"),
-            F.col("m.started_at").alias("updated_at_utc"),
+    def marks(self) -> DataFrame:
+        """The mark each applied run saves for its entity; undated batches save none."""
+        runs = self.written_runs().filter(F.col("module").isin(*RECORD_MODULES) & F.col("batch_mark").isNotNull())
+        return runs.select(
+            "run_id", "entity_name", F.col("batch_mark").alias("last_modified_time_utc"), F.col("started_at").alias("updated_at_utc")
         )

@@ -14,7 +14,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import upsert
 from tidemark.plans.replay import DEFAULT_LOOKBACK_MINUTES, Replay
 from tidemark.schemas import ENTITIES, entity
 from tidemark.sinks.tables import TableStore
@@ -29,21 +28,27 @@ class BatchRejected(RuntimeError):
     """Raised when a single-entity cycle meets an incomplete run or a constraint violation."""
 
 
-def _pending_replay(landing: Landing, store: TableStore, lookback_minutes: int) -> Replay:
+def _pending_replay(landing: Landing, store: TableStore, lookback_minutes: int) -> Replay | None:
     applied = store.read("sync_log").select("run_id", F.lit(True).alias("_applied"))
     runs = landing.runs.join(applied, "run_id", "left")
     pending_jobs = runs.filter(F.col("_applied").isNull()).select("job_id").distinct()
     runs = runs.join(pending_jobs, "job_id", "left_semi")
     runs = runs.withColumn("pending", F.col("_applied").isNull()).drop("_applied")
+    # A stopped call may have saved marks of runs that are applied again now; they don't count.
+    first = runs.filter("pending").agg(F.min("run_id")).first()[0]
+    if first is None:
+        return None
+    saved = store.rows_by_run("sync_state").filter(F.col("run_id") < first)
+    marks = saved.groupBy("entity_name").agg(F.max_by("last_modified_time_utc", "run_id").alias("last_modified_time_utc"))
     return Replay(
         landing.with_runs(runs),
         lookback_minutes=lookback_minutes,
-        marks_before=store.read("sync_state"),
+        marks_before=marks,
         pending=F.col("pending"),
     )
 
 
-def _freeze(replay: Replay) -> DataFrame:
+def freeze(replay: Replay) -> DataFrame:
     """Checkpoint the small per-run table so each write reuses it instead of recomputing it."""
     computed = replay.run_facts.persist(StorageLevel.MEMORY_AND_DISK)
     facts = computed.checkpoint(eager=True)
@@ -52,9 +57,8 @@ def _freeze(replay: Replay) -> DataFrame:
     return facts
 
 
-def _save_mark(store: TableStore, replay: Replay, entity_name: str) -> None:
-    marks = replay.marks_after().filter(F.col("entity_name") == entity_name)
-    store.replace("sync_state", upsert(store.read("sync_state"), marks, ["entity_name"]))
+def _save_marks(store: TableStore, replay: Replay, entity_name: str) -> None:
+    store.write("sync_state", replay.marks().filter(F.col("entity_name") == entity_name))
 
 
 def _log_rows(facts: DataFrame) -> DataFrame:
@@ -84,20 +88,23 @@ def sync_pending(
     there would.
     """
     replay = _pending_replay(landing, store, lookback_minutes)
+    if replay is None:
+        return store.read("sync_log").limit(0)
     # Both line sets feed the per-run facts and then the upserts; keep them for the call.
     for lines in ("record_lines", "user_lines"):
         replay.__dict__[lines] = getattr(replay, lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        facts = _freeze(replay)
+        facts = freeze(replay)
+        applied = {r["module"] for r in replay.written_runs().select("module").distinct().collect()}
         for e in ENTITIES:
-            source = replay.batch_rows(e.module)
-            store.replace(e.table, upsert(store.read(e.table), source, ["record_id"]))
+            if e.module not in applied:
+                continue
+            store.write(e.table, replay.run_rows(e.module))
             if stop_after_data_of == e.name:
                 raise SyncStopped(f"stopped after writing {e.table}, before saving its mark")
             if e.incremental:
-                _save_mark(store, replay, e.name)
-        log = _log_rows(facts)
-        store.append("sync_log", log)
+                _save_marks(store, replay, e.name)
+        store.write("sync_log", _log_rows(facts))
     finally:
         replay.record_lines.unpersist()
         replay.user_lines.unpersist()
@@ -118,20 +125,20 @@ def sync_entity(
     """
     e = entity(entity_name)
     runs = landing.runs.filter((F.col("run_id") == F.lit(run_id)) & (F.col("module") == e.module))
-    replay = Replay(landing.with_runs(runs), lookback_minutes, marks_before=store.read("sync_state"))
-    facts = _freeze(replay)
+    replay = Replay(landing.with_runs(runs), lookback_minutes, marks_before=store.read("sync_state"), alone=True)
+    facts = freeze(replay)
     row = facts.select("complete", "ok", "reason").first()
     if row is None or not row["complete"]:
         raise BatchRejected(f"run {run_id} is not a complete {e.module} extraction")
     if not row["ok"]:
         raise BatchRejected(f"run {run_id} breaks a stored-table limit")
-    source = replay.batch_rows(e.module).checkpoint(eager=True)
+    source = replay.run_rows(e.module).checkpoint(eager=True)
     target = store.read(e.table)
     existing = source.join(target.select("record_id"), "record_id", "left_semi").count()
     total = source.count()
-    store.replace(e.table, upsert(target, source, ["record_id"]))
-    _save_mark(store, replay, e.name)
-    store.append("sync_log", _log_rows(facts))
+    store.write(e.table, source)
+    _save_marks(store, replay, e.name)
+    store.write("sync_log", _log_rows(facts))
     return facts.select(
         "run_id",
         "entity_name",

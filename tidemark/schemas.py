@@ -97,4 +97,7 @@ TABLES = {
     "run_verdicts": VERDICT_TABLE,
 }
 
+# Tables that hold one current row per key; the others keep every row written.
+TABLE_KEYS = {CONTACTS.table: "record_id", DEALS.table: "record_id", USERS.table: "record_id", "sync_state": "entity_name"}
+
 OWNER_MAPPING_VIEW = "vw_owner_mapping"

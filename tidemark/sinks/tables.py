@@ -1,113 +1,77 @@
-"""Stored tables on plain parquet, replaced whole on each write.
+"""Stored tables as parquet, partitioned by the run that wrote each row.
 
-Parquet tables cannot be merged into in place, and a plan may not overwrite the
-path it reads. So every write of a table goes to a new numbered version
-directory under ``<root>/<table>/``; once Spark's committer has written
-``_SUCCESS`` the catalog table is repointed with ``ALTER TABLE ... SET
-LOCATION``, and views over the table follow. Opening a store picks each table's
-newest committed version, so a restarted process resumes from what was saved.
-One writer per store is assumed.
+A write replaces the partitions of its own runs and touches no other. So applying a run again,
+after a stop at any point, leaves the table as if it had been applied once, and the cost of a
+sync follows the new runs, not the table. Reading a table gives its current state through a
+view: of each key the row of its latest run. One writer per store is assumed.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.operators.owners import owner_mapping_view_sql
-from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, TABLES, USERS
+from tidemark.operators.owners import owner_mapping_sql
+from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, TABLE_KEYS, TABLES, USERS
 
-_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_NAME = re.compile(r"[A-Za-z_]\w*", re.ASCII)
 # Within each written file, rows are ordered by these columns so that parquet min/max
 # statistics let time-bounded reads skip row groups (a local sort, no shuffle).
 SORT_WITHIN_FILES = {CONTACTS.table: "modified_time_utc", DEALS.table: "modified_time_utc"}
-_VERSION = re.compile(r"^v(\d{8})$")
-
-
-def _check_identifier(name: str) -> str:
-    if not _IDENTIFIER.match(name):
-        raise ValueError(f"Invalid namespace {name!r}: use letters, digits and underscore only")
-    return name
 
 
 class TableStore:
     """The synced tables of one namespace, stored under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, namespace: str, tables: dict[str, StructType] | None = None):
+        if not _NAME.fullmatch(namespace):
+            raise ValueError(f"{namespace!r} can't name a database: only letters, digits and _ can, and no digit first")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.namespace = _check_identifier(namespace)
+        self.namespace = namespace
         self.tables = dict(tables or TABLES)
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    # ------------------------------------------------------------- layout
     def qualified(self, table: str) -> str:
         return f"{self.namespace}.{table}"
 
-    def _path(self, *parts: str):
-        return self._jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
-
-    def _versions(self, table: str) -> list[int]:
-        base = self._path(table)
-        if not self._fs.exists(base):
-            return []
-        found = []
-        for status in self._fs.listStatus(base):
-            m = _VERSION.match(status.getPath().getName())
-            if m and self._fs.exists(self._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:08d}"
-
-    # -------------------------------------------------------------- setup
     def ensure_tables(self) -> TableStore:
-        """Create the namespace, any missing table and the owner-mapping view; idempotent."""
+        """Create the namespace, any missing table and the views; idempotent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
         for table, schema in self.tables.items():
-            versions = self._versions(table)
-            if versions:
-                location = self._version_path(table, versions[-1])
-            else:
-                # An empty committed version: a folder with only the commit marker.
-                location = self._version_path(table, 0)
-                self._fs.mkdirs(self._path(table, "v00000000"))
-                self._fs.create(self._path(table, "v00000000", "_SUCCESS")).close()
-            if self.spark.catalog.tableExists(self.qualified(table)):
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
-            else:
-                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-                self.spark.sql(
-                    f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet LOCATION '{location}'"
-                )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(OWNER_MAPPING_VIEW)} AS "
-            + owner_mapping_view_sql(
-                self.qualified(CONTACTS.table), self.qualified(DEALS.table), self.qualified(USERS.table)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "run_id")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(table)}_by_run ({columns}, run_id BIGINT) USING parquet "
+                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (run_id) LOCATION '{self.root}/{table}'"
             )
-        )
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table)} AS {self._current(table, schema)}")
+        records = [self.qualified(e.table) for e in (CONTACTS, DEALS)]
+        view = owner_mapping_sql(records, self.qualified(USERS.table))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(OWNER_MAPPING_VIEW)} AS {view}")
         return self
 
-    # -------------------------------------------------------------- access
+    def _current(self, table: str, schema: StructType) -> str:
+        """The latest run of each key is found on narrow columns, before any payload is read."""
+        stored, columns = f"{self.qualified(table)}_by_run", ", ".join(f"rows.`{f.name}`" for f in schema.fields)
+        if table not in TABLE_KEYS:
+            return f"SELECT {columns} FROM {stored} AS rows"
+        key = TABLE_KEYS[table]
+        latest = f"SELECT {key}, max(run_id) AS run_id FROM {stored} GROUP BY {key}"
+        return f"SELECT {columns} FROM {stored} AS rows JOIN ({latest}) AS latest ON rows.{key} = latest.{key} AND rows.run_id = latest.run_id"
+
     def read(self, table: str) -> DataFrame:
+        """The table's current rows."""
         return self.spark.table(self.qualified(table))
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Write ``df`` as the table's next version and point the table at it."""
-        versions = self._versions(table)
-        location = self._version_path(table, (versions[-1] + 1) if versions else 1)
-        schema = self.tables[table]
-        out = df.select(*schema.fieldNames())
-        if table in SORT_WITHIN_FILES:
-            out = out.sortWithinPartitions(SORT_WITHIN_FILES[table])
-        out.write.parquet(location)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
+    def rows_by_run(self, table: str) -> DataFrame:
+        """Every stored row with the run that wrote it, replaced ones too."""
+        return self.spark.table(f"{self.qualified(table)}_by_run")
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows: the current rows and ``df`` become the next version."""
-        self.replace(table, self.read(table).unionByName(df.select(*self.tables[table].fieldNames())))
+    def write(self, table: str, rows: DataFrame) -> None:
+        """Store ``rows``, which hold ``run_id``; they replace what the same runs wrote before."""
+        target = f"{self.qualified(table)}_by_run"
+        dealt = rows.select(*self.spark.table(target).columns).hint("rebalance", "run_id")
+        order: Sequence[str] = ["run_id", SORT_WITHIN_FILES[table]] if table in SORT_WITHIN_FILES else ["run_id"]
+        dealt.sortWithinPartitions(*order).write.insertInto(target, overwrite=True)

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# seq = run_id * RUN_STRIDE + page_no * PAGE_STRIDE + pos; pages hold at most 200
-# records and runs fewer than a million pages.
-PAGE_STRIDE = 1_000
-RUN_STRIDE = 1_000_000_000
+# A line's place in landing order is one number: the run, then the page, then the position,
+# with this many bits for each of the last two. Reading fails if one doesn't fit.
+PAGE_BITS = POSITION_BITS = 20
 
 
 def read_page_files(spark: SparkSession, root: str, array_field: str = "data") -> DataFrame:
@@ -43,7 +42,11 @@ def read_page_files(spark: SparkSession, root: str, array_field: str = "data") -
 def page_lines(pages: DataFrame) -> DataFrame:
     """Flatten pages into lines in arrival order; a page without records gives none."""
     exploded = pages.select("module", "run_id", "page_no", F.posexplode("records").alias("pos", "payload"))
-    seq = F.col("run_id") * RUN_STRIDE + F.col("page_no").cast("bigint") * PAGE_STRIDE + F.col("pos")
+    page = F.shiftleft(F.col("run_id"), PAGE_BITS) + F.col("page_no")
+    fits = (F.col("page_no") < 1 << PAGE_BITS) & (F.col("pos") < 1 << POSITION_BITS) & (F.col("run_id") < 1 << 62 - PAGE_BITS - POSITION_BITS)
+    seq = F.when(fits, F.shiftleft(page, POSITION_BITS) + F.col("pos")).otherwise(
+        F.raise_error(F.lit("a run, page or position is too large to order landed lines"))
+    )
     return exploded.select(seq.alias("seq"), "module", "run_id", "page_no", "pos", "payload")
 
 

@@ -72,7 +72,7 @@ def verdict_handler(landing: Landing, store: TableStore, table: str) -> BatchHan
     def handle(batch: DataFrame, batch_id: int) -> None:
         runs = batch.select("run_id", "module").dropDuplicates(["run_id"])
         fresh = runs.join(store.read(table).select("run_id"), "run_id", "left_anti")
-        store.append(table, page_verdicts(fresh, landing.pages))
+        store.write(table, page_verdicts(fresh, landing.pages))
 
     return handle
 
@@ -87,7 +87,7 @@ def quarantine_handler(landing: Landing, store: TableStore) -> BatchHandler:
         rows = lines.select("seq", "module", "run_id", C.quarantine_reason().alias("reason"), "payload").filter(
             F.col("reason").isNotNull()
         )
-        store.append("quarantine", rows.join(store.read("quarantine").select("seq"), "seq", "left_anti"))
+        store.write("quarantine", rows)
 
     return handle
 
