@@ -1,6 +1,7 @@
 import tempfile
 import uuid
 
+import pytest
 from test_sync import _landing, _rows
 
 from tidemark.sinks.scratch import shared_folder
@@ -36,3 +37,26 @@ def test_stream_of_markers_landed_in_steps_with_restarts_equals_batch(spark):
         cols = batch.read(table).columns
         assert _rows(streamed.read(table), *cols) == _rows(batch.read(table), *cols)
     assert streamed.read("sync_log").count() == len(run_ids)
+
+
+def test_a_stop_between_two_runs_leaves_the_first_one_complete(spark, monkeypatch):
+    lnd = _landing(spark)
+    store, straight = _store(spark), _store(spark)
+    write = TableStore.write
+
+    def stopping(self, table, rows):
+        if table == "deals_raw":
+            raise RuntimeError("stopped")
+        write(self, table, rows)
+
+    monkeypatch.setattr(TableStore, "write", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        sync_handler(lnd, store, run_by_run=True)(lnd.runs, 0)
+    assert _rows(store.rows_by_run("contacts_raw"), "run_id") == [(1,)]
+    assert _rows(store.rows_by_run("sync_state"), "run_id") == [(1,)]
+    monkeypatch.undo()
+    sync_handler(lnd, store, run_by_run=True)(lnd.runs, 0)
+    sync_pending(lnd, straight)
+    for table in ("contacts_raw", "deals_raw", "users_raw", "sync_state", "sync_log"):
+        columns = [c for c in straight.read(table).columns if not c.endswith("_utc")]
+        assert _rows(store.read(table), *columns) == _rows(straight.read(table), *columns)

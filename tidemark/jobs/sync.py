@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from tidemark.jobs.common import LOOKBACK_MINUTES, landing, new_store
 from tidemark.operators.merge import last_write_per_key
 from tidemark.plans.replay import Replay
-from tidemark.plans.sync import SyncStopped, freeze, sync_entity as run_entity_cycle, sync_pending
+from tidemark.plans.sync import SyncStopped, extraction_bounds, freeze, sync_entity as run_entity_cycle, sync_pending
 from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, USERS, ENTITIES
+from tidemark.sinks.scratch import stored
 from tidemark.sinks.tables import TableStore
+from tidemark.sources.pages import land_pages
+from tidemark.sources.responses import response_pages, response_runs
 
 RECORD_COLUMNS = (
     "record_id", "owner_id", "owner_name", "created_time_utc", "modified_time_utc", "payload_json",
@@ -23,6 +26,9 @@ RECORD_COLUMNS = (
 )
 USER_COLUMNS = ("record_id", "full_name", "email", "status", "payload_json", "last_synced_at_utc")
 
+# The second source account's own names for its modules.
+RESPONSE_MODULES = {CONTACTS.name: "Contacts", DEALS.name: "Opportunities"}
+
 # Parameters of the partial replays.
 AS_OF = "2024-02-01 00:00:00"
 INCREMENTAL_FROM = "2024-02-01 00:00:00"
@@ -99,6 +105,22 @@ def checkpoint_table(spark: SparkSession, path: str) -> DataFrame:
     return synced_store(spark, path, "checkpoint_table").read("sync_state")
 
 
+def next_extraction_bounds(spark: SparkSession, path: str) -> DataFrame:
+    """From which change time the next extraction should read contacts and deals, and the header to send."""
+    return extraction_bounds(synced_store(spark, path, "next_extraction_bounds"), LOOKBACK_MINUTES)
+
+
+def sync_page_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Contacts and deals of an account whose page responses are landed as they came."""
+    responses = spark.read.parquet(f"{path.rstrip('/')}/page_responses.parquet")
+    # Taken apart once; the checks and the tables all read the stored pages.
+    lnd = land_pages(response_runs(responses), stored(response_pages(responses), "response-pages"), RESPONSE_MODULES)
+    store = new_store(spark, "sync_page_responses")
+    sync_pending(lnd, store, LOOKBACK_MINUTES)
+    of = lambda e: store.read(e.table).select(F.lit(e.name).alias("entity"), *RECORD_COLUMNS)
+    return of(CONTACTS).unionByName(of(DEALS))
+
+
 def owner_mapping(spark: SparkSession, path: str) -> DataFrame:
     """Owner id to display name and email, read through the store's view over the synced tables."""
     store = synced_store(spark, path, "owner_mapping")

@@ -174,10 +174,12 @@ class Replay:
         winners = last_write_per_key(self.written_lines(module), ["record_id"], "seq")
         return winners.select(*row, "last_synced_at_utc")
 
-    def run_rows(self, module: str) -> DataFrame:
-        """The applied batches, each reduced to its last arrival per key, with ``run_id``."""
+    def run_rows(self, module: str, run_id: int | None = None) -> DataFrame:
+        """The applied batches (or that of one run), each reduced to its last arrival per key, with ``run_id``."""
         row = USER_ROW if module == "users" else RECORD_ROW
-        return last_write_per_key(self.written_lines(module), ["run_id", "record_id"], "seq").select("run_id", *row, "last_synced_at_utc")
+        lines = self.written_lines(module)
+        lines = lines if run_id is None else lines.filter(F.col("run_id") == run_id)
+        return last_write_per_key(lines, ["run_id", "record_id"], "seq").select("run_id", *row, "last_synced_at_utc")
 
     # -------------------------------------------------------------- reports
     def run_report(self) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timestamps import minus_minutes, since_header
 from tidemark.plans.replay import DEFAULT_LOOKBACK_MINUTES, Replay
-from tidemark.schemas import ENTITIES, entity
+from tidemark.schemas import ENTITIES, INCREMENTAL, entity
 from tidemark.sinks.tables import TableStore
 from tidemark.sources.landing import Landing
 
@@ -75,14 +76,33 @@ def _log_rows(facts: DataFrame) -> DataFrame:
     )
 
 
+def _logged(store: TableStore, facts: DataFrame) -> DataFrame:
+    return store.read("sync_log").join(facts.filter("pending").select("run_id"), "run_id", "left_semi")
+
+
+def _write_in_order(store: TableStore, replay: Replay) -> None:
+    """Write the applied runs one after another, each one's mark after its data."""
+    tables = {e.module: e for e in ENTITIES}
+    marks = {r["run_id"]: r for r in replay.marks().collect()}
+    for run in replay.written_runs().select("run_id", "module").orderBy("run_id").collect():
+        run_id, e = run["run_id"], tables[run["module"]]
+        store.write(e.table, replay.run_rows(e.module, run_id))
+        if run_id in marks:
+            store.write("sync_state", store.spark.createDataFrame([marks[run_id]], replay.marks().schema))
+
+
 def sync_pending(
     landing: Landing,
     store: TableStore,
     lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES,
     stop_after_data_of: str | None = None,
+    run_by_run: bool = False,
 ) -> DataFrame:
     """Apply all runs not yet in the store's run log; return this call's log rows.
 
+    With ``run_by_run`` each run's data and then its mark are written before the next run's, in
+    order of run_id. Checks and projection still take one pass over all pending runs.
+
     ``stop_after_data_of`` names an entity after whose data write the call stops
     with :class:`SyncStopped`, before that entity's mark is saved, as a crash
     there would.
@@ -95,6 +115,10 @@ def sync_pending(
         replay.__dict__[lines] = getattr(replay, lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         facts = freeze(replay)
+        if run_by_run:
+            _write_in_order(store, replay)
+            store.write("sync_log", _log_rows(facts))
+            return _logged(store, facts)
         applied = {r["module"] for r in replay.written_runs().select("module").distinct().collect()}
         for e in ENTITIES:
             if e.module not in applied:
@@ -108,7 +132,7 @@ def sync_pending(
     finally:
         replay.record_lines.unpersist()
         replay.user_lines.unpersist()
-    return store.read("sync_log").join(facts.filter("pending").select("run_id"), "run_id", "left_semi")
+    return _logged(store, facts)
 
 
 def sync_entity(
@@ -150,3 +174,15 @@ def sync_entity(
         F.col("mark_after"),
     )
 
+
+def extraction_bounds(store: TableStore, lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES, force_full: bool = False) -> DataFrame:
+    """Where the next extraction of each incremental entity starts: the saved mark minus the lookback.
+
+    `header` is the text to send to the source. Without a mark, or with ``force_full``, both are
+    NULL: read everything.
+    """
+    entities = store.spark.createDataFrame([(name,) for name in INCREMENTAL], "entity_name string")
+    saved = store.read("sync_state").select("entity_name", F.col("last_modified_time_utc").alias("saved_mark"))
+    since = F.when(~F.lit(force_full), minus_minutes(F.col("saved_mark"), lookback_minutes))
+    bounds = entities.join(saved, "entity_name", "left").withColumn("since_utc", since)
+    return bounds.withColumn("header", since_header(F.col("since_utc")))

@@ -57,11 +57,15 @@ def known_runs(landing: Landing, store: TableStore, arrived: DataFrame) -> Landi
     return landing.with_runs(landing.runs.join(ids.distinct(), "run_id", "left_semi"))
 
 
-def sync_handler(landing: Landing, store: TableStore, lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES) -> BatchHandler:
-    """Apply each micro-batch's arrived runs to the store: check, upsert, then marks."""
+def sync_handler(landing: Landing, store: TableStore, lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES, run_by_run: bool = False) -> BatchHandler:
+    """Apply each micro-batch's arrived runs to the store: check, upsert, then marks.
+
+    With ``run_by_run`` a run's mark is saved before the next run's data, at the cost of a write
+    or two for each run. Without it a batch takes one write per table.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sync_pending(known_runs(landing, store, batch), store, lookback_minutes)
+        sync_pending(known_runs(landing, store, batch), store, lookback_minutes, run_by_run=run_by_run)
 
     return handle
 
