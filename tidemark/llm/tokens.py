@@ -30,8 +30,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._words = re.compile(cut).findall
-        self._known: dict[str, bytes] = {}
+        # bytes.split() cuts at the same six characters as WORDS, in less than half the time.
+        self._words = (lambda text: text.encode().split()) if cut == WORDS else re.compile(cut).findall
+        self._known: dict[str | bytes, bytes] = {}
         self._characters = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -41,7 +42,8 @@ class Encoder:
             if self._characters > KEPT_CHARACTERS:
                 self._known, self._characters = {}, 0
             new = list(set().union(*cut).difference(self._known))
-            for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            texts_of = [word.decode() if isinstance(word, bytes) else word for word in new]
+            for word, found in zip(new, self._tokenizer.encode_batch_fast(texts_of, add_special_tokens=False)):
                 self._known[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
             self._characters += sum(map(len, new))
             out += [b"".join(map(self._known.__getitem__, words)) for words in cut]
