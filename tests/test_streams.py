@@ -7,7 +7,7 @@ from test_sync import _landing, _rows
 from tidemark.sinks.scratch import shared_folder
 from tidemark.plans.sync import sync_pending
 from tidemark.sinks.tables import TableStore
-from tidemark.streaming.runs import marker_stream, run_stream, sync_handler
+from tidemark.streaming.runs import STATE_STORE, dedup_lines, marker_stream, run_stream, sync_handler
 
 
 def _store(spark):
@@ -60,3 +60,16 @@ def test_a_stop_between_two_runs_leaves_the_first_one_complete(spark, monkeypatc
     for table in ("contacts_raw", "deals_raw", "users_raw", "sync_state", "sync_log"):
         columns = [c for c in straight.read(table).columns if not c.endswith("_utc")]
         assert _rows(store.read(table), *columns) == _rows(straight.read(table), *columns)
+
+
+def test_each_landed_line_passes_once_across_restarts(spark):
+    lines = _landing(spark).records
+    root = f"{shared_folder(spark)}/tests/{uuid.uuid4().hex[:10]}"
+    before = spark.conf.get(STATE_STORE)
+    for _ in range(2):  # the second landing repeats every line of the first
+        lines.coalesce(1).write.mode("append").parquet(f"{root}/landed")
+        arriving = marker_stream(spark, f"{root}/landed", lines.schema, is_file=False)
+        dedup_lines(arriving, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    out = spark.read.schema(lines.schema).parquet(f"{root}/out")
+    assert sorted(r.seq for r in out.collect()) == sorted({r.seq for r in lines.collect()})
+    assert spark.conf.get(STATE_STORE) == before

@@ -24,6 +24,6 @@ def landing(spark: SparkSession, path: str) -> Landing:
     return read_landing(spark, path)
 
 
-def replay(spark: SparkSession, path: str) -> Replay:
+def replay(spark: SparkSession, path: str, parse_once: bool = False) -> Replay:
     """The pure replay of every landed job, from empty tables."""
-    return Replay(read_landing(spark, path), LOOKBACK_MINUTES)
+    return Replay(read_landing(spark, path), LOOKBACK_MINUTES, parse_once=parse_once)

@@ -10,6 +10,7 @@ from tidemark.jobs.common import replay
 from tidemark.operators.owners import owner_union as union_of_owners
 from tidemark.plans.replay import Replay
 from tidemark.schemas import CONTACTS, DEALS, USERS
+from tidemark.sinks.scratch import stored
 
 STORED_SINCE = "2024-02-20 00:00:00"
 
@@ -27,13 +28,13 @@ def _records(r: Replay) -> DataFrame:
 
 def owner_union(spark: SparkSession, path: str) -> DataFrame:
     """Distinct (owner_id, owner_name) pairs the synced contacts and deals carry."""
-    contacts, deals, _ = _tables(replay(spark, path))
+    contacts, deals, _ = _tables(replay(spark, path, parse_once=True))
     return union_of_owners(contacts, deals)
 
 
 def owner_name_conflicts(spark: SparkSession, path: str) -> DataFrame:
     """Owners named in more than one way, with the sorted names and the directory's name."""
-    r = replay(spark, path)
+    r = replay(spark, path, parse_once=True)
     contacts, deals, users = _tables(r)
     pairs = union_of_owners(contacts, deals)
     per_owner = pairs.groupBy("owner_id").agg(
@@ -46,7 +47,7 @@ def owner_name_conflicts(spark: SparkSession, path: str) -> DataFrame:
 
 def owner_record_counts(spark: SparkSession, path: str) -> DataFrame:
     """Stored contacts and deals per owner, with the directory's name and email when known."""
-    r = replay(spark, path)
+    r = replay(spark, path, parse_once=True)
     records = _records(r)
     _, _, users = _tables(r)
     per_owner = records.groupBy("owner_id").agg(
@@ -64,7 +65,7 @@ def owner_record_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def unmatched_owners(spark: SparkSession, path: str) -> DataFrame:
     """Owners with no directory entry, and how many stored records each holds."""
-    r = replay(spark, path)
+    r = replay(spark, path, parse_once=True)
     records = _records(r).filter(F.col("owner_id").isNotNull())
     _, _, users = _tables(r)
     orphans = records.join(users.select(F.col("record_id").alias("owner_id")), "owner_id", "left_anti")
@@ -77,7 +78,7 @@ def unmatched_owners(spark: SparkSession, path: str) -> DataFrame:
 
 def disabled_owner_records(spark: SparkSession, path: str) -> DataFrame:
     """Stored records whose owner's directory status is not active."""
-    r = replay(spark, path)
+    r = replay(spark, path, parse_once=True)
     _, _, users = _tables(r)
     owners = users.select(F.col("record_id").alias("owner_id"), "status")
     joined = _records(r).join(owners, "owner_id")
@@ -87,5 +88,5 @@ def disabled_owner_records(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_changed_since(spark: SparkSession, path: str, since: str = STORED_SINCE) -> DataFrame:
     """Stored contacts and deals modified at or after ``since``; undated rows are left out."""
-    records = _records(replay(spark, path))
+    records = stored(_records(replay(spark, path)), "current-records")
     return records.filter(F.col("modified_time_utc") >= F.lit(since).cast("timestamp_ntz"))

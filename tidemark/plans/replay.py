@@ -29,6 +29,7 @@ from tidemark.operators.merge import last_write_per_key
 from tidemark.operators.pages import lines_of_complete_runs, page_verdicts
 from tidemark.operators.project import RECORD_ROW, USER_ROW, keyed, project_records, project_users
 from tidemark.schemas import ENTITIES, RECORD_MODULES, entity_name_of, module_rank
+from tidemark.sinks.scratch import stored
 from tidemark.sources.landing import Landing
 
 DEFAULT_LOOKBACK_MINUTES = 5
@@ -41,6 +42,8 @@ class Replay:
     saved before these runs; ``pending`` (a boolean column over ``landing.runs``)
     marks the runs to apply, the other runs only inform the job skip rule.
     ``alone`` applies each run by itself, whatever the earlier modules of its job did.
+    ``parse_once`` writes the projected lines and the per-run table when first used. What is built
+    on them then reads typed columns and parses no payload twice; the rows come without payloads.
     """
 
     def __init__(
@@ -50,13 +53,20 @@ class Replay:
         marks_before: DataFrame | None = None,
         pending: Column | None = None,
         alone: bool = False,
+        parse_once: bool = False,
     ) -> None:
         self.landing = landing
         self.lookback_minutes = lookback_minutes
         self.marks_before = marks_before
         self.alone = alone
+        self.parse_once = parse_once
         self.pending = pending if pending is not None else F.lit(True)
 
+    def _parsed(self, projected: DataFrame, purpose: str) -> DataFrame:
+        if not self.parse_once:
+            return projected
+        return stored(projected.drop("payload", "payload_json"), purpose)
+
     # ------------------------------------------------------------------ runs
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -74,13 +84,13 @@ class Replay:
         lines deduplicate narrow columns, and the key reduction treats copies as ties.
         """
         lines = lines_of_complete_runs(self.landing.records, self._complete(RECORD_MODULES))
-        return project_records(lines)
+        return self._parsed(project_records(lines), "record-lines")
 
     @cached_property
     def user_lines(self) -> DataFrame:
         """Projected user lines of complete users runs, up to the terminal page."""
         lines = lines_of_complete_runs(self.landing.users, self._complete(("users",)))
-        return project_users(lines)
+        return self._parsed(project_users(lines), "user-lines")
 
     @cached_property
     def run_stats(self) -> DataFrame:
@@ -147,7 +157,7 @@ class Replay:
         facts = facts.withColumn("mark_before", F.when(incremental, mark_before))
         since = F.when(~F.col("force_full") & F.col("mark_before").isNotNull(),
                        minus_minutes(F.col("mark_before"), self.lookback_minutes))
-        return (
+        facts = (
             facts.withColumn("batch_mark", F.when(incremental, F.col("batch_mark")))
             .withColumn("mark_after", F.when(F.col("written") & incremental,
                                               F.coalesce(F.col("batch_mark"), F.col("mark_before"))))
@@ -155,6 +165,7 @@ class Replay:
             .withColumn("header", since_header(F.col("since_utc")))
             .drop("_seed_mark")
         )
+        return stored(facts, "run-facts") if self.parse_once else facts
 
     def written_runs(self, module: str | None = None) -> DataFrame:
         """Runs whose batch is applied (pending and written), optionally of one module."""
@@ -172,7 +183,7 @@ class Replay:
         """The applied batches reduced to their last arrival per key, in stored row shape."""
         row = USER_ROW if module == "users" else RECORD_ROW
         winners = last_write_per_key(self.written_lines(module), ["record_id"], "seq")
-        return winners.select(*row, "last_synced_at_utc")
+        return winners.select(*[c for c in row if c in winners.columns], "last_synced_at_utc")
 
     def run_rows(self, module: str, run_id: int | None = None) -> DataFrame:
         """The applied batches (or that of one run), each reduced to its last arrival per key, with ``run_id``."""

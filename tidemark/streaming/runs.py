@@ -28,6 +28,10 @@ from tidemark.sources.landing import Landing, distinct_lines
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on disk, so it may outgrow an executor's memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _exact_file_glob(path: str) -> str:
     """A glob matching exactly one file, since the file source needs a directory or a pattern."""
@@ -99,15 +103,21 @@ def quarantine_handler(landing: Landing, store: TableStore) -> BatchHandler:
 def dedup_lines(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Pass each landed line on once: copies of a line share ``seq`` and are dropped.
 
-    The dedup state holds every ``seq`` seen; the parquet file sink commits each
+    The dedup state holds every ``seq`` seen, in RocksDB; the parquet file sink commits each
     micro-batch through its log, so a restart emits no line twice.
     """
-    return (
+    writer = (
         lines.dropDuplicates(["seq"])
         .writeStream.format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    conf = lines.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings it starts with
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
