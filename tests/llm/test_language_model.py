@@ -9,46 +9,55 @@ from tidemark.llm import language_model
 from tidemark.llm.language_model import _discounts, score, train
 
 
-def plain_model(texts):
+def plain_model(texts, order):
     """The same model, from plain dictionaries."""
-    pairs, words = Counter(), Counter()
+    runs, words = Counter(), Counter()
     for text in texts:
         tokens = [*re.findall(r"[^\x20\x09-\x0D]+", text or ""), "\n"]  # these texts are in lower case
         words.update(tokens)
-        pairs.update(zip([" ", *tokens], tokens))
+        padded = [" "] * (order - 1) + tokens
+        runs.update(zip(*(padded[i:] for i in range(order))))
     times = lambda counts: [sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]
-    before, follows = Counter(w for _, w in pairs), defaultdict(list)
-    for (u, _), n in pairs.items():
-        follows[u].append(n)
-    high, low = _discounts(*times(pairs)), _discounts(*times(before))
-    spare = sum(low[min(n, 3)] for n in before.values()) / len(pairs) / (len(words) + 1)
-    single = lambda w: max(before[w] - low[min(before[w], 3)], 0) / len(pairs) + spare
+    levels = {order: runs}
+    for length in range(order - 1, 0, -1):
+        levels[length] = Counter(run[1:] for run in levels[length + 1])
+    lost = {length: _discounts(*times(counts)) for length, counts in levels.items()}
+    follows = defaultdict(list)
+    for length in range(2, order + 1):
+        for run, n in levels[length].items():
+            follows[run[:-1]].append(n)
+    spare = sum(lost[1][min(n, 3)] for n in levels[1].values()) / len(levels[2]) / (len(words) + 1)
 
-    def chance(u, w):
-        if u not in follows:
-            return single(w)
-        total, n = sum(follows[u]), pairs[u, w]
-        return max(n - high[min(n, 3)], 0) / total + sum(high[min(k, 3)] for k in follows[u]) / total * single(w)
+    def chance(*run):
+        n, d = levels[len(run)][run], lost[len(run)]
+        if len(run) == 1:
+            return max(n - d[min(n, 3)], 0) / len(levels[2]) + spare
+        if run[:-1] not in follows:
+            return chance(*run[1:])
+        after = follows[run[:-1]]
+        return max(n - d[min(n, 3)], 0) / sum(after) + sum(d[min(k, 3)] for k in after) / sum(after) * chance(*run[1:])
 
     return chance, words
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
 @pytest.mark.parametrize("hot_share", [10_000, 2])
-def test_scores_equal_a_plain_model(spark, odd_documents, monkeypatch, hot_share):
-    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 5000)
+def test_scores_equal_a_plain_model(spark, odd_documents, monkeypatch, hot_share, order):
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 100)
     monkeypatch.setattr(language_model, "HOT_SHARE", hot_share)
     trained = odd_documents.where("doc_id is null or doc_id % 3 > 0")
-    chance, words = plain_model([r["text"] for r in trained.collect()])
-    model = train(trained)
-    assert (model.tokens, model.vocabulary) == (sum(words.values()), len(words))
+    chance, words = plain_model([r["text"] for r in trained.collect()], order)
+    model = train(trained, order)
+    assert (model.tokens, model.vocabulary, bool(model.hot)) == (sum(words.values()), len(words), hot_share > 2)
     names = [*words, "never-seen"]
     for u in (" ", "tide", "over"):
-        assert math.isclose(sum(chance(u, w) for w in names), 1, rel_tol=1e-9)
+        assert math.isclose(sum(chance(*[u] * (order - 1), w) for w in names), 1, rel_tol=1e-9)
     want = []
     for r in odd_documents.collect():
         tokens = [*r["text"].split(), "\n"] if r["doc_id"] and r["doc_id"] >= 10 else None
         if tokens:
-            want.append((r["doc_id"], sum(math.log10(chance(u, w)) for u, w in zip([" ", *tokens], tokens))))
+            padded = [" "] * (order - 1) + tokens
+            want.append((r["doc_id"], sum(math.log10(chance(*run)) for run in zip(*(padded[i:] for i in range(order))))))
     found = {r["doc_id"]: r for r in score(odd_documents, model).collect()}
     assert len(want) == 40 and score(odd_documents, model).count() == odd_documents.count()
     for doc_id, value in want:
@@ -56,6 +65,13 @@ def test_scores_equal_a_plain_model(spark, odd_documents, monkeypatch, hot_share
     assert found[3]["n_tokens"] == found[4]["n_tokens"] == 1
 
 
+def test_longer_runs_tell_more(spark):
+    texts = ["a b c", "d b e"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs, triples = (score(docs, train(docs, order)).selectExpr("sum(score)").first()[0] for order in (2, 3))
+    assert triples > pairs + 5
+
+
 def test_beats_word_frequencies_on_held_out_text(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     found = score(docs.where("doc_id % 5 = 1"), train(docs.where("doc_id % 5 != 1"))).selectExpr("sum(score)", "sum(base_score)").first()

@@ -1,14 +1,15 @@
-"""Scoring texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Scoring texts with an interpolated modified Kneser-Ney model of any order from 2 on.
 
-The model is counted in Spark over every training text. Words are 64-bit hashes. The counts of
-pairs lie in files of sorted hashes, one file for each bucket of first words, and what belongs
-to single words lies in another set of files. Workers memory-map those files, so a model larger
-than their memory costs page reads, not heap.
+The model is counted in Spark over every training text. Words are 64-bit hashes, numbered in
+their order. Runs of two words up to the model's order lie in files of sorted hashes, one file
+for each bucket of words before the last. So a run, what it follows and its shorter ends share a
+bucket, and one shuffle of the longest runs gives all counts. Workers memory-map those files, so
+a model larger than their memory costs page reads, not heap.
 
-    p(w | u) = max(c(u w) - D(c), 0) / c(u) + back(u) * p(w)
+    p(w | u v) = max(c(u v w) - D(c), 0) / c(u v) + back(u v) * p(w | v)
 
-p(w) has the same form, with the number of different words before w in place of counts, and
-shares what it discounts evenly among all words and one unknown word.
+The shorter runs have the same form, with the number of different words before them in place of
+counts. p(w) shares what it discounts evenly among all words and one unknown word.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +30,12 @@ from tidemark.sinks.scratch import scratch_folder, stored
 
 #: A-Z to a-z; every other byte stays.
 _LOWER = bytes(range(256)).replace(bytes(range(65, 91)), bytes(range(97, 123)))
-#: Hashes of what can't be a word: the end of a text, and what stands before its first word.
-END, START = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b"\n", b" "))
-#: Tokens that a task counts or scores at once, and pairs that one model file is planned for.
+#: Hash of what can't be a word: the end of a text.
+END = np.uint64(xxhash.xxh64_intdigest(b"\n"))
+#: Tokens that a task counts or scores at once, and tokens that one model file is planned for.
 BATCH_TOKENS = 1 << 21
-BUCKET_TOKENS = 1 << 22
-#: First words that make up more than one in so many tokens spread over all buckets; there are at most as many.
+BUCKET_TOKENS = 1 << 21
+#: Words that fill a quarter of a file and make up more than one in so many tokens spread over all buckets; there are at most as many.
 HOT_SHARE = 10_000
 
 
@@ -43,11 +45,10 @@ def _tokens(text: str | None) -> np.ndarray:
     return np.append(np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words)), END)
 
 
-def _before(tokens: np.ndarray, lengths: list[int]) -> np.ndarray:
-    """For each token of several texts the one before it."""
-    before = np.roll(tokens, 1)
-    before[np.cumsum([0, *lengths[:-1]])] = START
-    return before
+def _runs(words: np.ndarray, lengths: list[int], order: int, start: int) -> list[np.ndarray]:
+    """For each token of several texts the `order` words that end with it; `start` stands before a text."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum([0, *lengths[:-1]]), lengths)
+    return [np.where(place >= back, np.roll(words, back), np.uint64(start)) for back in range(order - 1, -1, -1)]
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -55,11 +56,28 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _bucket(first: np.ndarray, second: np.ndarray, hot: np.ndarray, buckets: int) -> np.ndarray:
-    key = np.where(np.isin(first, hot), _pair(first, second), first)
+def _key(run: list[np.ndarray]) -> np.ndarray:
+    """One hash for the words of each run; runs of any length can share a table."""
+    key = np.ones(len(run[-1]), np.uint64)  # from 0, runs of word 0 would all have one hash
+    for word in reversed(run):
+        key = _pair(word, key)
+    return key
+
+
+def _slot(key: np.ndarray, buckets: int) -> np.ndarray:
     return ((key >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
 
 
+def _bucket(run: list[np.ndarray], hot: np.ndarray, buckets: int) -> np.ndarray:
+    return _slot(np.where(np.isin(run[-2], hot), _key(run[-2:]), _key(run[-2:-1])), buckets)
+
+
+def _groups(slots: np.ndarray, *within: np.ndarray) -> list[np.ndarray]:
+    """Positions of each slot's members, ordered by `within`, the last first."""
+    order = np.lexsort((*within, slots)) if within else np.argsort(slots, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(slots[order])) + 1) if len(order) else []
+
+
 def _in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Tokens of whole texts, about BATCH_TOKENS at a time, with the rows' first column."""
     ids, held, size = [], [], 0
@@ -75,12 +93,89 @@ def _in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np
         yield ids, held
 
 
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Equally long columns of whole numbers, compressed byte by byte: high bytes take next to nothing."""
+    planes = np.ascontiguousarray(np.stack([c.astype(np.uint64) for c in columns]).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(parts: pd.DataFrame, columns: int) -> list[np.ndarray]:
+    """The columns of all parts, one part after another."""
+    found = []
+    for data, size in zip(parts["data"], parts["size"]):
+        planes = np.frombuffer(pa.decompress(data, 8 * columns * size, codec="zstd", asbytes=True), np.uint8)
+        found.append(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).reshape(columns, size))
+    return list(np.concatenate(found, axis=1))
+
+
 def _totals(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys, ascending, and the sums of the values for each."""
     found, where = np.unique(keys, return_inverse=True)
     return found, *(np.bincount(where, v, len(found)).astype(np.int64) for v in values)
 
 
+def _write_table(folder: str, keys: np.ndarray, *values: np.ndarray) -> str:
+    """Write a file that finds the values of a hash, in about seven bytes a hash.
+
+    The top 16 bits of a hash are where it stands; the other 48 are kept. Most hashes share
+    their values with many others, so each set of values is kept once and numbered, the
+    commonest first. Numbers from 255 on are kept apart.
+    """
+    order = np.argsort(keys)
+    keys = keys[order]
+    _, at, where, times = np.unique(_key([v.astype(np.uint64) for v in values]), return_index=True, return_inverse=True, return_counts=True)
+    common = np.argsort(-times, kind="stable")
+    rank = np.empty(len(common), np.int64)
+    rank[common] = np.arange(len(common))
+    number = rank[where][order]
+    rare = np.flatnonzero(number > 254)
+    arrays = [
+        np.stack([v[at[common]] for v in values]).astype(np.int64),
+        rare,
+        number[rare],
+        np.append(np.searchsorted(keys, np.arange(1 << 16, dtype=np.uint64) << np.uint64(48)), len(keys)).astype(np.uint32),
+        keys.astype(np.uint32),
+        (keys >> np.uint64(32)).astype(np.uint16),
+        np.minimum(number, 255).astype(np.uint8),
+    ]
+    return write_arrays(folder, [np.array([len(keys), len(rare), len(common), len(values)]), *arrays])
+
+
+class _Table:
+    """A file of `_write_table`, memory-mapped."""
+
+    def __init__(self, path: str):
+        data = mapped(path)
+        size, rare, kinds, self.width = data[:32].view(np.int64).tolist()
+        parts, at = [], 32
+        for kind, n in ((np.int64, kinds * self.width), (np.int64, rare), (np.int64, rare), (np.uint32, (1 << 16) + 1), (np.uint32, size), (np.uint16, size), (np.uint8, size)):
+            end = at + n * np.dtype(kind).itemsize
+            parts.append(data[at:end].view(np.ndarray).view(kind))
+            at = end
+        self.values, self.rare, self.rare_numbers, self.starts, self.low, self.middle, self.numbers = parts
+        self.values = self.values.reshape(self.width, -1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """A row for each value, with 0 for hashes that aren't there."""
+        top, rest, last = (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), len(self.low) - 1
+        kept = lambda at: self.middle[at].astype(np.uint64) << np.uint64(32) | self.low[at]
+        at, size = self.starts[top].astype(np.int64), self.starts[top + 1].astype(np.int64)
+        size -= at
+        while size.any():
+            half = size >> 1
+            below = (size > 0) & (kept(np.minimum(at + half, last)) < rest)
+            at += np.where(below, half + 1, 0)
+            size = np.where(below, size - half - 1, half)
+        at = np.minimum(at, last)
+        here = np.flatnonzero((kept(at) == rest) & (at >= self.starts[top]) & (at < self.starts[top + 1]))
+        number = self.numbers[at[here]].astype(np.int64)
+        rare = np.flatnonzero(number == 255)
+        number[rare] = self.rare_numbers[np.searchsorted(self.rare, at[here[rare]])]
+        found = np.zeros((self.width, len(keys)), np.int64)
+        found[:, here] = self.values[:, number]
+        return found
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for _, held in _in_batches(batches):
         words, n = np.unique(np.concatenate(held), return_counts=True)
@@ -94,98 +189,170 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return 0.0, *(min(max(d, 0.1 * k), 0.9 * k) for k, d in enumerate(rest, 1))
 
 
+def _times(n: np.ndarray) -> list[int]:
+    """How many of the counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(n, 5), minlength=6)[1:5].tolist()
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """All words of the training texts, numbered in order of their hashes."""
+
+    files: tuple[str, ...]  # in order of word hash: hashes, counts
+    bounds: tuple[int, ...]  # the least word hash of each file
+    starts: tuple[int, ...]  # the number of each file's first word
+    size: int  # also the number of every unknown word; the next one stands before a text
+
+
 @dataclass(frozen=True)
 class Model:
     """Where a model lies, and the few numbers that hold for all of it."""
 
-    pairs: tuple[str, ...]  # a file for each bucket: hashes, then 32-bit counts
-    words: tuple[str, ...]  # files in order of word hash: hashes, counts, p(w), totals and back(w) as a first word
-    bounds: tuple[int, ...]  # the least word hash of each file
+    order: int
+    words: Vocabulary
+    befores: tuple[str, ...]  # for each file of words, how many different words come before each
+    runs: tuple[str, ...]  # a table for each bucket: counts of runs
+    contexts: tuple[str, ...]  # a table for each bucket: what follows a run, in all and by count
+    hot_contexts: tuple[str, ...]  # the same for runs that end with a hot word, by their own hash
     hot: tuple[int, ...]
-    discounts: tuple[float, ...]
+    discounts: tuple[tuple[float, ...], ...]  # of single words, pairs and so on
+    pairs: int
     unknown: float  # p(w) of a word never seen
     tokens: int
-    vocabulary: int
 
+    @property
+    def vocabulary(self) -> int:
+        return self.words.size
 
-def train(docs: DataFrame) -> Model:
-    """Count the model over the whole `text` of every row; null counts as empty."""
+
+class _Words:
+    """A vocabulary as a worker sees it."""
+
+    def __init__(self, words: Vocabulary):
+        self.words, self.files = words, [mapped(path).view(np.int64).reshape(2, -1) for path in words.files]
+
+    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and counts of ascending signed hashes."""
+        number, n = np.full(len(tokens), self.words.size, np.uint64), np.zeros(len(tokens), np.int64)
+        file = np.searchsorted(self.words.bounds, tokens, "right") - 1
+        for i in np.unique(file[file >= 0]):
+            keys, counts = self.files[i]
+            here = np.flatnonzero(file == i)
+            at = np.minimum(np.searchsorted(keys, tokens[here]), len(keys) - 1)
+            known = keys[at] == tokens[here]
+            number[here[known]], n[here[known]] = self.words.starts[i] + at[known], counts[at[known]]
+        return number, n
+
+
+@lru_cache(maxsize=1)
+def _words(words: Vocabulary) -> _Words:
+    return _Words(words)
+
+
+def train(docs: DataFrame, order: int = 3) -> Model:
+    """Count the model over the whole `text` of every row; null counts as empty.
+
+    Each word's chance depends on the `order - 1` words before it.
+    """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = docs.sparkSession
     texts = docs.select(F.lit(0).alias("id"), "text")
-    words = stored(texts.mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    counted = stored(texts.mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    tokens, vocabulary = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     buckets = tokens // BUCKET_TOKENS + 1
-    hot_rows = words.where(F.col("n") * HOT_SHARE > tokens).select("word").collect()
-    hot = np.array(sorted(r[0] for r in hot_rows), dtype=np.int64).view(np.uint64)
-    folder = scratch_folder(spark, "word-pairs")
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, held in _in_batches(batches):
-            second = np.concatenate(held)
-            first = _before(second, [len(x) for x in held])
-            _, at, n = np.unique(_pair(first, second), return_index=True, return_counts=True)
-            first, second = first[at], second[at]
-            bucket = _bucket(first, second, hot, buckets)
-            order = np.lexsort((first, bucket))
-            cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-            rows = [(int(bucket[own[0]]), first[own].tobytes(), second[own].tobytes(), n[own].astype(np.uint32).tobytes()) for own in np.split(order, cuts)]
-            yield pd.DataFrame(rows, columns=["bucket", "first", "second", "n"])
-
-    def merge_pairs(parts: pd.DataFrame) -> pd.DataFrame:
-        """Write a bucket's file; return what it adds to each word, and the file as a row of its own."""
-        first, second = (np.frombuffer(b"".join(parts[c]), np.uint64) for c in ("first", "second"))
-        pair, at, where = np.unique(_pair(first, second), return_index=True, return_inverse=True)
-        n = np.bincount(where, np.frombuffer(b"".join(parts["n"]), np.uint32)).astype(np.int64)
-        path = write_arrays(folder, [pair, np.minimum(n, 2**32 - 1).astype(np.uint32)])
-        first, second = first[at], second[at]
-        heads = _totals(first, n, n == 1, n == 2, n == 3, n == 4, n > 4)
-        tails = _totals(second, np.ones(len(second)))
-        added = pd.DataFrame(dict(zip(["word", "given", "one", "two", "three", "four", "more"], [heads[0].view(np.int64), *heads[1:]])))
-        ends = pd.DataFrame({"word": tails[0].view(np.int64), "befores": tails[1]})
-        file = pd.DataFrame({"bucket": [int(parts["bucket"].iloc[0])], "path": [path]})
-        whole = {c: "Int64" for c in columns if c != "path"}  # nulls would turn plain numbers into floats
-        return pd.concat([frame.reindex(columns=columns).astype(whole) for frame in (added, ends, file)])
-
-    columns = ["bucket", "path", "word", "given", "one", "two", "three", "four", "more", "befores"]
-    schema = ", ".join(f"{c} {'string' if c == 'path' else 'long'}" for c in columns)
-    parts = texts.mapInPandas(count_pairs, "bucket long, first binary, second binary, n binary")
-    merged = stored(parts.groupBy("bucket").applyInPandas(merge_pairs, schema), "pair-counts")
-    files = {r["bucket"]: r["path"] for r in merged.where("path is not null").select("bucket", "path").collect()}
-
-    every = merged.where("word is not null").select("word", F.lit(0).alias("n"), *columns[3:])
-    every = every.unionByName(words, allowMissingColumns=True).groupBy("word").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", *columns[3:])])
-    every = stored(every, "vocabulary")
-    exactly = [F.count(F.when(F.col("befores") == k, 1)) for k in (1, 2, 3, 4)]
-    sums = every.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("one", "two", "three", "four", "befores")], *exactly).first()
-    discounts, lower, pairs = _discounts(*sums[:4]), _discounts(*sums[5:]), max(sums[4], 1)
-    kinds = every.agg(*exactly[:2], F.count(F.when(F.col("befores") > 2, 1))).first()
-    unknown = sum(d * n for d, n in zip(lower[1:], kinds)) / pairs / (vocabulary + 1) if sums[4] else 1.0
+    often = max(tokens / HOT_SHARE, BUCKET_TOKENS / 4)
+    folder = scratch_folder(spark, "word-runs")
 
     def write_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = list(batches)
         if held:
-            rows = pd.concat(held)
-            before = rows["befores"].to_numpy()
-            own = np.maximum(before - np.array(lower)[np.minimum(before, 3)], 0) / pairs + unknown
-            lost = discounts[1] * rows["one"] + discounts[2] * rows["two"] + discounts[3] * (rows["three"] + rows["four"] + rows["more"])
-            back = np.where(rows["given"] > 0, lost / np.maximum(rows["given"], 1), 1.0)
-            word = rows["word"].to_numpy()
-            order = np.argsort(word)
-            path = write_arrays(f"{folder}-words", [x[order] for x in (word, rows["n"].to_numpy(), own, rows["given"].to_numpy(), back)])
-            yield pd.DataFrame({"least": [int(word.min())], "path": [path]})
+            rows = pd.concat(held).sort_values("word")
+            word, n = rows["word"].to_numpy(), rows["n"].to_numpy()
+            path = write_arrays(f"{folder}-words", [word, n])
+            yield pd.DataFrame({"least": [int(word[0])], "size": [len(word)], "path": [path], "hot": [np.flatnonzero(n > often)]})
 
     # A file holds about a million words, which a task sorts in memory.
-    by_word = every.repartitionByRange(vocabulary // (1 << 20) + 1, "word")
-    word_files = sorted(stored(by_word.mapInPandas(write_words, "least long, path string"), "word-files").collect())
+    by_word = counted.repartitionByRange(vocabulary // (1 << 20) + 1, "word")
+    files = sorted(stored(by_word.mapInPandas(write_words, "least long, size long, path string, hot array<long>"), "word-files").collect())
+    starts = np.cumsum([0, *(r["size"] for r in files)]).tolist()
+    words = Vocabulary(tuple(r["path"] for r in files), tuple(r["least"] for r in files), tuple(starts[:-1]), vocabulary)
+    hot = np.array([start + at for start, r in zip(starts, files) for at in r["hot"]], dtype=np.uint64)
+
+    def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, held in _in_batches(batches):
+            distinct, where = np.unique(np.concatenate(held).view(np.int64), return_inverse=True)
+            run = _runs(_words(words).find(distinct)[0][where], [len(x) for x in held], order, vocabulary + 1)
+            _, at, n = np.unique(_key(run), return_index=True, return_counts=True)
+            run = [word[at] for word in run]
+            bucket = _bucket(run, hot, buckets)
+            rows = [(int(bucket[own[0]]), len(own), _packed([*(word[own] for word in run), n[own]])) for own in _groups(bucket, *run[:-1])]
+            yield pd.DataFrame(rows, columns=["bucket", "size", "data"])
+
+    def merge_runs(parts: pd.DataFrame) -> pd.DataFrame:
+        """Write a bucket's files; return them with how often counts occur, and what other files need."""
+        *run, n = _unpacked(parts, order + 1)
+        runs, contexts, times, rows = [], [], [], []
+        while len(run) > 1:
+            keys, at, where = np.unique(_key(run), return_index=True, return_inverse=True)
+            n = np.bincount(where, n).astype(np.int64)
+            run = [word[at] for word in run]
+            runs.append((keys, n))
+            times.append(_times(n))
+            spread = np.isin(run[-2], hot)
+            context = _key(run[:-1])
+            for own, apart in ((~spread, False), (spread, True)):
+                if own.any():
+                    c = n[own]
+                    found = _totals(context[own], c, c == 1, c == 2, c > 2)
+                    if apart:
+                        slot = _slot(found[0], buckets)
+                        rows += [("context", int(slot[at[0]]), len(at), _packed([x[at] for x in found]), None, None) for at in _groups(slot)]
+                    else:
+                        contexts.append(found)
+            run, n = run[1:], np.ones(len(n))
+        word, befores = _totals(run[0], n)
+        file = np.searchsorted(starts, word, "right") - 1
+        rows += [("word", int(file[at[0]]), len(at), _packed([word[at], befores[at]]), None, None) for at in _groups(file)]
+        tables = [_write_table(folder, *map(np.concatenate, zip(*found))) if found else "" for found in (runs, contexts)]
+        rows.append(("bucket", int(parts["bucket"].iloc[0]), 0, None, tables, sum(reversed(times), [])))
+        return pd.DataFrame(rows, columns=["kind", "slot", "size", "data", "paths", "times"])
+
+    def merge_rest(parts: pd.DataFrame) -> pd.DataFrame:
+        """Write how many words come before each word of a file, or the contexts of hot words."""
+        kind, slot = parts["kind"].iloc[0], int(parts["slot"].iloc[0])
+        if kind == "word":
+            word, n = _unpacked(parts, 2)
+            befores = np.bincount((word - np.uint64(starts[slot])).astype(np.int64), n, starts[slot + 1] - starts[slot]).astype(np.int64)
+            path, times = write_arrays(f"{folder}-words", [befores]), [*_times(befores), int((befores > 2).sum()), int(befores.sum())]
+        else:
+            path, times = _write_table(folder, *_totals(*_unpacked(parts, 5))), []
+        return pd.DataFrame({"kind": [kind], "slot": [slot], "path": [path], "times": [times]})
+
+    parts = texts.mapInPandas(count_runs, "bucket long, size long, data binary")
+    schema = "kind string, slot long, size long, data binary, paths array<string>, times array<long>"
+    merged = stored(parts.groupBy("bucket").applyInPandas(merge_runs, schema), "run-counts")
+    tables = {r["slot"]: r for r in merged.where("kind = 'bucket'").select("slot", "paths", "times").collect()}
+    rest = merged.where("kind != 'bucket'").select("kind", "slot", "size", "data").groupBy("kind", "slot")
+    rest = stored(rest.applyInPandas(merge_rest, "kind string, slot long, path string, times array<long>"), "word-befores").collect()
+    befores, apart = ({r["slot"]: r for r in rest if r["kind"] == kind} for kind in ("word", "context"))
+
+    one, two, three, four, more, pairs = np.sum([r["times"] for r in befores.values()], axis=0).tolist() if befores else [0] * 6
+    times = np.sum([r["times"] for r in tables.values()], axis=0).reshape(-1, 4).tolist() if tables else [[0] * 4] * (order - 1)
+    discounts = tuple(_discounts(*n) for n in ([one, two, three, four], *times))
+    lost = sum(d * n for d, n in zip(discounts[0][1:], (one, two, more)))
     return Model(
-        pairs=tuple(files.get(b, "") for b in range(buckets)),
-        words=tuple(r["path"] for r in word_files),
-        bounds=tuple(r["least"] for r in word_files),
+        order=order,
+        words=words,
+        befores=tuple(befores[i]["path"] for i in range(len(files))),
+        runs=tuple(tables[b]["paths"][0] if b in tables else "" for b in range(buckets)),
+        contexts=tuple(tables[b]["paths"][1] if b in tables else "" for b in range(buckets)),
+        hot_contexts=tuple(apart[b]["path"] if b in apart else "" for b in range(buckets)),
         hot=tuple(hot.tolist()),
         discounts=discounts,
-        unknown=unknown,
+        pairs=pairs,
+        unknown=lost / pairs / (vocabulary + 1) if pairs else 1.0,
         tokens=tokens,
-        vocabulary=vocabulary,
     )
 
 
@@ -194,45 +361,51 @@ class _Scorer:
 
     def __init__(self, model: Model):
         self.model, self.hot = model, np.array(model.hot, dtype=np.uint64)
-        self.pairs = [mapped(path) if path else np.zeros(0, np.uint8) for path in model.pairs]
-        self.words = [mapped(path).view(np.int64).reshape(5, -1) for path in model.words]
-
-    def _words(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Count, p(w), count as a first word and back-off weight of ascending hashes."""
-        n, own = np.zeros(len(tokens), np.int64), np.full(len(tokens), self.model.unknown)
-        given, back = np.zeros(len(tokens), np.int64), np.ones(len(tokens))
-        file = np.searchsorted(self.model.bounds, tokens, "right") - 1
-        for i in np.unique(file[file >= 0]):
-            keys, counts, owns, givens, backs = self.words[i]
-            here = np.flatnonzero(file == i)
-            at = np.minimum(np.searchsorted(keys, tokens[here]), len(keys) - 1)
-            known = keys[at] == tokens[here]
-            here, at = here[known], at[known]
-            n[here], own[here], given[here], back[here] = counts[at], owns.view(np.float64)[at], givens[at], backs.view(np.float64)[at]
-        return n, own, given, back
-
-    def _counts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        found, pair = np.zeros(len(first), np.int64), _pair(first, second)
-        order = np.lexsort((pair, bucket := _bucket(first, second, self.hot, len(self.pairs))))
-        for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            data = self.pairs[bucket[own[0]]]
-            if size := len(data) // 12:
-                keys, counts = data[: 8 * size].view(np.uint64), data[8 * size :].view(np.uint32)
-                at = np.minimum(np.searchsorted(keys, pair[own]), size - 1)
-                found[own] = np.where(keys[at] == pair[own], counts[at], 0)
-        return found
+        self.befores = [mapped(path).view(np.int64) for path in model.befores]
+        self.runs, self.contexts, self.hot_contexts = ([_Table(path) if path else None for path in paths] for paths in (model.runs, model.contexts, model.hot_contexts))
+
+    def _alone(self, words: np.ndarray) -> np.ndarray:
+        """p(w) of ascending word numbers."""
+        own = np.full(len(words), self.model.unknown)
+        ends = np.searchsorted(words, np.array([*self.model.words.starts, self.model.words.size], dtype=np.uint64))
+        for befores, start, lo, hi in zip(self.befores, self.model.words.starts, ends, ends[1:]):
+            n = befores[(words[lo:hi] - np.uint64(start)).astype(np.int64)]
+            own[lo:hi] += (n - np.array(self.model.discounts[0])[np.minimum(n, 3)]) / self.model.pairs
+        return own
+
+    def _chances(self, run: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
+        """Each last word's chance after the words before it; `chance` is the one it has alone."""
+        chance, buckets = chance.copy(), len(self.runs)
+        spread = np.isin(run[-2], self.hot)
+        bucket = _bucket(run, self.hot, buckets)
+        groups = _groups(bucket)
+        for length in range(2, self.model.order + 1):
+            keys, context = _key(run[-length:]), _key(run[-length:-1])
+            count, after = np.zeros(len(keys), np.int64), np.zeros((4, len(keys)), np.int64)
+            for own in groups:
+                if table := self.runs[bucket[own[0]]]:
+                    count[own] = table.find(keys[own])[0]
+                if table := self.contexts[bucket[own[0]]]:
+                    own = own[~spread[own]]
+                    after[:, own] = table.find(context[own])
+            apart = np.flatnonzero(spread)
+            slots = _slot(context[apart], buckets)
+            for own in _groups(slots):
+                if table := self.hot_contexts[slots[own[0]]]:
+                    after[:, apart[own]] = table.find(context[apart[own]])
+            discounts = np.array(self.model.discounts[length - 1])
+            left = np.maximum(count - discounts[np.minimum(count, 3)], 0) + discounts[1:] @ after[1:] * chance
+            chance = np.where(after[0] > 0, left / np.maximum(after[0], 1), chance)
+        return chance
 
     def score(self, held: list[np.ndarray]) -> pd.DataFrame:
-        second, lengths = np.concatenate(held), [len(x) for x in held]
-        first, starts = _before(second, lengths), np.cumsum([0, *lengths[:-1]])
-        distinct, where = np.unique(np.append(second, START).view(np.int64), return_inverse=True)
-        n, own, given, back = self._words(distinct)
-        before = np.roll(where[:-1], 1)
-        before[starts] = where[-1]
-        where = where[:-1]
-        count = self._counts(first, second)
-        lost = np.array(self.model.discounts)[np.minimum(count, 3)]
-        chance = np.maximum(count - lost, 0) / np.maximum(given[before], 1) + back[before] * own[where]
+        lengths = [len(x) for x in held]
+        starts = np.cumsum([0, *lengths[:-1]])
+        distinct, where = np.unique(np.concatenate(held).view(np.int64), return_inverse=True)
+        word, n = _words(self.model.words).find(distinct)
+        numbers, at = np.unique(word, return_inverse=True)
+        run = _runs(word[where], lengths, self.model.order, self.model.words.size + 1)
+        chance = self._chances(run, self._alone(numbers)[at][where])
         base = np.log10((n + 0.5) / (self.model.tokens + 0.5 * (self.model.vocabulary + 1)))
         return pd.DataFrame(
             {

@@ -89,7 +89,7 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of all documents under a model learned on four of five folds."""
     docs = _documents(spark, folder)
     held_out = F.coalesce(_remainder(5) == 1, F.lit(False))
-    model = language_model.train(docs.where(~held_out))
+    model = language_model.train(docs.where(~held_out), order=3)
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
