@@ -25,3 +25,9 @@ def test_odd_rows(spark, odd_documents, no_documents):
     assert keep_recognised(no_documents).count() == 0
     unlabelled = odd_documents.select(identify(F.col("text"), learn_profiles(no_documents)).alias("found"))
     assert {tuple(r["found"]) for r in unlabelled.collect()} == {(UNKNOWN, 0.0)}
+
+
+def test_texts_stay_when_no_row_has_a_label(spark, odd_documents):
+    kept = keep_recognised(odd_documents.withColumn("lang", F.lit(None).cast("string")))
+    letters = [r["text"] for r in odd_documents.collect() if any(c.isalpha() for c in r["text"] or "")]
+    assert sorted(r["text"] for r in kept.collect()) == sorted(letters)

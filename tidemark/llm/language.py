@@ -118,8 +118,14 @@ def keep_recognised(docs: DataFrame) -> DataFrame:
     """The rows whose text can be assigned to a language, with their columns.
 
     Profiles come from the table's own labelled rows. Only null texts and texts without letters
-    go; when no row has a label, nothing can be assigned and nothing stays.
+    go, also when no row has a label to learn from.
     """
+
+    @F.pandas_udf("boolean")
+    def has_letters(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
-    found = docs.select(row.alias("doc"), identify(F.col("text"), learn_profiles(docs))["lang"].alias("found"))
-    return unpacked(found.where(F.col("found") != UNKNOWN))
+    profiles, text = learn_profiles(docs), F.col("text")
+    kept = has_letters(text) if profiles.empty else identify(text, profiles)["lang"] != UNKNOWN
+    return unpacked(docs.select(row.alias("doc"), kept.alias("found")).where("found"))
