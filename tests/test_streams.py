@@ -42,18 +42,18 @@ def test_stream_of_markers_landed_in_steps_with_restarts_equals_batch(spark):
 def test_a_stop_between_two_runs_leaves_the_first_one_complete(spark, monkeypatch):
     lnd = _landing(spark)
     store, straight = _store(spark), _store(spark)
-    write = TableStore.write
+    insert = TableStore.insert
 
     def stopping(self, table, rows):
         if table == "deals_raw":
             raise RuntimeError("stopped")
-        write(self, table, rows)
+        insert(self, table, rows)
 
-    monkeypatch.setattr(TableStore, "write", stopping)
+    monkeypatch.setattr(TableStore, "insert", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
         sync_handler(lnd, store, run_by_run=True)(lnd.runs, 0)
-    assert _rows(store.rows_by_run("contacts_raw"), "run_id") == [(1,)]
-    assert _rows(store.rows_by_run("sync_state"), "run_id") == [(1,)]
+    assert _rows(store.batches("contacts_raw"), "run_id") == [(1,)]
+    assert _rows(store.batches("sync_state"), "run_id") == [(1,)]
     monkeypatch.undo()
     sync_handler(lnd, store, run_by_run=True)(lnd.runs, 0)
     sync_pending(lnd, straight)

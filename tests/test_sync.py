@@ -120,7 +120,7 @@ def test_stored_time_filter_reaches_the_parquet_scan(spark):
 
 
 def _files(store, table):
-    return sorted(r[0] for r in store.rows_by_run(table).selectExpr("_metadata.file_path").distinct().collect())
+    return sorted(r[0] for r in store.batches(table).selectExpr("_metadata.file_path").distinct().collect())
 
 
 def test_only_new_runs_are_written(spark):
@@ -140,9 +140,9 @@ def test_a_half_written_run_is_replaced(spark):
     lnd = _landing(spark)
     store = _store(spark)
     half = Replay(lnd).run_rows("Contacts").filter("run_id = 1").withColumn("payload_json", F.lit("broken"))
-    store.write("contacts_raw", half.limit(1))
+    store.write("contacts_raw", half.limit(1), 1)
     sync_pending(lnd, store)
-    assert store.rows_by_run("contacts_raw").filter("payload_json = 'broken'").count() == 0
+    assert store.batches("contacts_raw").filter("payload_json = 'broken'").count() == 0
     assert store.read("contacts_raw").count() == 2
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tidemark.jobs.common import LOOKBACK_MINUTES, landing, new_store
 from tidemark.operators.merge import last_write_per_key
 from tidemark.plans.replay import Replay
-from tidemark.plans.sync import SyncStopped, extraction_bounds, freeze, sync_entity as run_entity_cycle, sync_pending
-from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, USERS, ENTITIES
+from tidemark.plans.sync import SyncStopped, extraction_bounds, first_batches, freeze, sync_entity as run_entity_cycle, sync_pending
+from tidemark.schemas import CONTACTS, DEALS, ENTITIES, OWNER_MAPPING_VIEW, USERS, Entity
 from tidemark.sinks.scratch import stored
 from tidemark.sinks.tables import TableStore
 from tidemark.sources.pages import land_pages
@@ -130,13 +130,9 @@ def owner_mapping(spark: SparkSession, path: str) -> DataFrame:
 def full_backfill(spark: SparkSession, path: str) -> DataFrame:
     """Contacts and deals from each module's first written batch alone, a full read from empty tables."""
     lnd = landing(spark, path)
-    replay = Replay(lnd, LOOKBACK_MINUTES)
-    freeze(replay)
-    first = replay.run_facts.filter(F.col("written") & F.col("module").isin(CONTACTS.module, DEALS.module))
-    first_runs = [r["run_id"] for r in first.groupBy("module").agg(F.min("run_id").alias("run_id")).collect()]
+    runs = lnd.runs.filter(F.col("run_id").isin(first_batches(lnd, LOOKBACK_MINUTES)))
     store = new_store(spark, "full_backfill")
-    for e in (CONTACTS, DEALS):
-        store.write(e.table, replay.run_rows(e.module).filter(F.col("run_id").isin(first_runs)))
+    sync_pending(lnd.with_runs(runs), store, LOOKBACK_MINUTES, alone=True)
     return _both_tables(store)
 
 
@@ -145,18 +141,15 @@ def incremental_sync(spark: SparkSession, path: str) -> DataFrame:
     lnd = landing(spark, path)
     store = new_store(spark, "incremental_sync")
     sync_pending(lnd.jobs_started_before(INCREMENTAL_FROM), store, LOOKBACK_MINUTES)
-    baseline_keys = _both_tables(store).select("module", "record_id").checkpoint(eager=True)
+    baseline = {e.table: store.batch_ids(e.table) for e in (CONTACTS, DEALS)}
     sync_pending(lnd, store, LOOKBACK_MINUTES)
-    before = lnd.jobs_started_before(INCREMENTAL_FROM).runs.select("run_id")
-    keys = lambda e: store.rows_by_run(e.table).select(F.lit(e.module).alias("module"), "record_id", "run_id")
-    written_keys = keys(CONTACTS).unionByName(keys(DEALS)).join(before, "run_id", "left_anti").select("module", "record_id").distinct()
-    action = F.when(F.col("_base").isNull(), F.lit("insert")).otherwise(F.lit("update"))
-    out = (
-        _both_tables(store)
-        .join(written_keys, ["module", "record_id"], "left_semi")
-        .join(baseline_keys.withColumn("_base", F.lit(True)), ["module", "record_id"], "left")
-    )
-    return out.select("module", "record_id", action.alias("action"), *RECORD_COLUMNS[1:])
+    action = F.when(F.col("replaces").isNull(), F.lit("insert")).otherwise(F.lit("update"))
+
+    def written(e: Entity) -> DataFrame:
+        rows = store.batches(e.table).filter(~F.col("batch").isin(*baseline[e.table]))
+        return rows.select(F.lit(e.module).alias("module"), "record_id", action.alias("action"), *RECORD_COLUMNS[1:])
+
+    return written(CONTACTS).unionByName(written(DEALS))
 
 
 def resume_sync(spark: SparkSession, path: str) -> DataFrame:
@@ -220,7 +213,7 @@ def _upsert_one_batch(spark: SparkSession, path: str, module: str, purpose: str)
     run_id = _first_written_after(replay, module, UPSERT_TARGET_BEFORE)
     if run_id is None:
         return store.read(e.table).select(*(USER_COLUMNS if module == USERS.module else RECORD_COLUMNS))
-    store.write(e.table, replay.run_rows(module).filter(F.col("run_id") == run_id))
+    store.write(e.table, replay.run_rows(module).filter(F.col("run_id") == run_id), run_id)
     return store.read(e.table).select(*(USER_COLUMNS if module == USERS.module else RECORD_COLUMNS))
 
 

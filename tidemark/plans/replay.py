@@ -179,18 +179,22 @@ class Replay:
         runs = self.written_runs(module).select("run_id", "job_id", F.col("started_at").alias("last_synced_at_utc"))
         return keyed(lines).join(runs, "run_id")
 
-    def batch_rows(self, module: str) -> DataFrame:
-        """The applied batches reduced to their last arrival per key, in stored row shape."""
+    def _rows(self, module: str, keys: list[str]) -> DataFrame:
         row = USER_ROW if module == "users" else RECORD_ROW
-        winners = last_write_per_key(self.written_lines(module), ["record_id"], "seq")
-        return winners.select(*[c for c in row if c in winners.columns], "last_synced_at_utc")
+        winners = last_write_per_key(self.written_lines(module), keys, "seq")
+        return winners.select("run_id", *[c for c in row if c in winners.columns], "last_synced_at_utc")
 
-    def run_rows(self, module: str, run_id: int | None = None) -> DataFrame:
-        """The applied batches (or that of one run), each reduced to its last arrival per key, with ``run_id``."""
-        row = USER_ROW if module == "users" else RECORD_ROW
-        lines = self.written_lines(module)
-        lines = lines if run_id is None else lines.filter(F.col("run_id") == run_id)
-        return last_write_per_key(lines, ["run_id", "record_id"], "seq").select("run_id", *row, "last_synced_at_utc")
+    def final_rows(self, module: str) -> DataFrame:
+        """The applied batches reduced to their last arrival per key, in stored row shape with ``run_id``."""
+        return self._rows(module, ["record_id"])
+
+    def batch_rows(self, module: str) -> DataFrame:
+        """As :meth:`final_rows`, without ``run_id``."""
+        return self.final_rows(module).drop("run_id")
+
+    def run_rows(self, module: str) -> DataFrame:
+        """The applied batches, each reduced to its last arrival per key, with ``run_id``."""
+        return self._rows(module, ["run_id", "record_id"])
 
     # -------------------------------------------------------------- reports
     def run_report(self) -> DataFrame:

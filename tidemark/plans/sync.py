@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import minus_minutes, since_header
+from tidemark.operators.pages import page_verdicts
 from tidemark.plans.replay import DEFAULT_LOOKBACK_MINUTES, Replay
-from tidemark.schemas import ENTITIES, INCREMENTAL, entity
+from tidemark.schemas import ENTITIES, INCREMENTAL, RECORD_MODULES, STATE, entity
 from tidemark.sinks.tables import TableStore
 from tidemark.sources.landing import Landing
 
@@ -29,24 +30,21 @@ class BatchRejected(RuntimeError):
     """Raised when a single-entity cycle meets an incomplete run or a constraint violation."""
 
 
-def _pending_replay(landing: Landing, store: TableStore, lookback_minutes: int) -> Replay | None:
+def _pending_replay(landing: Landing, store: TableStore, lookback_minutes: int, alone: bool) -> tuple[Replay | None, int | None]:
+    """The runs the store's log lacks, with the first one's id."""
     applied = store.read("sync_log").select("run_id", F.lit(True).alias("_applied"))
     runs = landing.runs.join(applied, "run_id", "left")
     pending_jobs = runs.filter(F.col("_applied").isNull()).select("job_id").distinct()
     runs = runs.join(pending_jobs, "job_id", "left_semi")
     runs = runs.withColumn("pending", F.col("_applied").isNull()).drop("_applied")
-    # A stopped call may have saved marks of runs that are applied again now; they don't count.
     first = runs.filter("pending").agg(F.min("run_id")).first()[0]
     if first is None:
-        return None
-    saved = store.rows_by_run("sync_state").filter(F.col("run_id") < first)
+        return None, None
+    # A stopped call may have saved marks of runs that are applied again now; they don't count.
+    saved = store.batches(STATE).filter(F.col("run_id") < first)
     marks = saved.groupBy("entity_name").agg(F.max_by("last_modified_time_utc", "run_id").alias("last_modified_time_utc"))
-    return Replay(
-        landing.with_runs(runs),
-        lookback_minutes=lookback_minutes,
-        marks_before=marks,
-        pending=F.col("pending"),
-    )
+    replay = Replay(landing.with_runs(runs), lookback_minutes, marks_before=marks, pending=F.col("pending"), alone=alone)
+    return replay, first
 
 
 def freeze(replay: Replay) -> DataFrame:
@@ -58,10 +56,6 @@ def freeze(replay: Replay) -> DataFrame:
     return facts
 
 
-def _save_marks(store: TableStore, replay: Replay, entity_name: str) -> None:
-    store.write("sync_state", replay.marks().filter(F.col("entity_name") == entity_name))
-
-
 def _log_rows(facts: DataFrame) -> DataFrame:
     return facts.filter("pending").select(
         "run_id",
@@ -82,13 +76,36 @@ def _logged(store: TableStore, facts: DataFrame) -> DataFrame:
 
 def _write_in_order(store: TableStore, replay: Replay) -> None:
     """Write the applied runs one after another, each one's mark after its data."""
-    tables = {e.module: e for e in ENTITIES}
     marks = {r["run_id"]: r for r in replay.marks().collect()}
-    for run in replay.written_runs().select("run_id", "module").orderBy("run_id").collect():
-        run_id, e = run["run_id"], tables[run["module"]]
-        store.write(e.table, replay.run_rows(e.module, run_id))
-        if run_id in marks:
-            store.write("sync_state", store.spark.createDataFrame([marks[run_id]], replay.marks().schema))
+    runs = replay.written_runs().select("run_id", "module").orderBy("run_id").collect()
+    staged = {}
+    for e in ENTITIES:
+        batches = [r["run_id"] for r in runs if r["module"] == e.module]
+        if batches:
+            rows = replay.run_rows(e.module).withColumn("batch", F.col("run_id"))
+            staged[e.module] = e.table, store.replacing(e.table, rows, batches).persist(StorageLevel.DISK_ONLY)
+    try:
+        for run_id, module in runs:
+            table, rows = staged[module]
+            store.insert(table, rows.filter(F.col("batch") == run_id))
+            if run_id in marks:
+                store.write(STATE, store.spark.createDataFrame([marks[run_id]], replay.marks().schema), run_id)
+    finally:
+        for _, rows in staged.values():
+            rows.unpersist()
+
+
+def _write_at_once(store: TableStore, replay: Replay, stop_after_data_of: str | None) -> None:
+    """Write each table's applied runs as one batch, an entity's marks after its data."""
+    first = {r["module"]: r["batch"] for r in replay.written_runs().groupBy("module").agg(F.min("run_id").alias("batch")).collect()}
+    for e in ENTITIES:
+        if e.module not in first:
+            continue
+        store.write(e.table, replay.final_rows(e.module), first[e.module])
+        if stop_after_data_of == e.name:
+            raise SyncStopped(f"stopped after writing {e.table}, before saving its mark")
+        if e.incremental:
+            store.write(STATE, replay.marks().filter(F.col("entity_name") == e.name), first[e.module])
 
 
 def sync_pending(
@@ -97,17 +114,19 @@ def sync_pending(
     lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES,
     stop_after_data_of: str | None = None,
     run_by_run: bool = False,
+    alone: bool = False,
 ) -> DataFrame:
     """Apply all runs not yet in the store's run log; return this call's log rows.
 
     With ``run_by_run`` each run's data and then its mark are written before the next run's, in
-    order of run_id. Checks and projection still take one pass over all pending runs.
+    order of run_id. Checks and projection still take one pass over all pending runs. With
+    ``alone`` a run is written whatever became of the earlier modules of its job.
 
     ``stop_after_data_of`` names an entity after whose data write the call stops
     with :class:`SyncStopped`, before that entity's mark is saved, as a crash
     there would.
     """
-    replay = _pending_replay(landing, store, lookback_minutes)
+    replay, first = _pending_replay(landing, store, lookback_minutes, alone)
     if replay is None:
         return store.read("sync_log").limit(0)
     # Both line sets feed the per-run facts and then the upserts; keep them for the call.
@@ -117,24 +136,38 @@ def sync_pending(
         facts = freeze(replay)
         if run_by_run:
             _write_in_order(store, replay)
-            store.write("sync_log", _log_rows(facts))
-            return _logged(store, facts)
-        applied = {r["module"] for r in replay.written_runs().select("module").distinct().collect()}
-        for e in ENTITIES:
-            if e.module not in applied:
-                continue
-            store.write(e.table, replay.run_rows(e.module))
-            if stop_after_data_of == e.name:
-                raise SyncStopped(f"stopped after writing {e.table}, before saving its mark")
-            if e.incremental:
-                _save_marks(store, replay, e.name)
-        store.write("sync_log", _log_rows(facts))
+        else:
+            _write_at_once(store, replay, stop_after_data_of)
+        store.write("sync_log", _log_rows(facts), first)
     finally:
         replay.record_lines.unpersist()
         replay.user_lines.unpersist()
+    store.define_views()
     return _logged(store, facts)
 
 
+def first_batches(landing: Landing, lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES) -> list[int]:
+    """The runs with which contacts and deals, starting from empty tables, are written first.
+
+    Only the jobs up to the first that can have written both are checked; while a limit rejects
+    their batches, twice as many are.
+    """
+    jobs = landing.runs.select("job_id").distinct()
+    complete = page_verdicts(landing.runs, landing.pages).filter("complete").select("run_id")
+    landed = landing.runs.join(complete, "run_id", "left_semi").filter(F.col("module").isin(*RECORD_MODULES))
+    both = landed.groupBy("job_id").agg(F.count_distinct("module").alias("n")).filter(F.col("n") == len(RECORD_MODULES))
+    last = both.agg(F.min("job_id")).first()[0]
+    total = jobs.count()
+    checked = total if last is None else jobs.filter(F.col("job_id") <= last).count()
+    while True:
+        some = jobs.orderBy("job_id").limit(checked)
+        replay = Replay(landing.with_runs(landing.runs.join(some, "job_id", "left_semi")), lookback_minutes)
+        found = replay.written_runs().filter(F.col("module").isin(*RECORD_MODULES)).groupBy("module").agg(F.min("run_id").alias("run_id")).collect()
+        if len(found) == len(RECORD_MODULES) or checked >= total:
+            return [r["run_id"] for r in found]
+        checked *= 2
+
+
 def sync_entity(
     landing: Landing,
     store: TableStore,
@@ -156,13 +189,11 @@ def sync_entity(
         raise BatchRejected(f"run {run_id} is not a complete {e.module} extraction")
     if not row["ok"]:
         raise BatchRejected(f"run {run_id} breaks a stored-table limit")
-    source = replay.run_rows(e.module).checkpoint(eager=True)
-    target = store.read(e.table)
-    existing = source.join(target.select("record_id"), "record_id", "left_semi").count()
-    total = source.count()
-    store.write(e.table, source)
-    _save_marks(store, replay, e.name)
-    store.write("sync_log", _log_rows(facts))
+    store.write(e.table, replay.final_rows(e.module), run_id)
+    store.write(STATE, replay.marks(), run_id)
+    store.write("sync_log", _log_rows(facts), run_id)
+    store.define_views()
+    total, existing = store.batches(e.table).filter(F.col("batch") == run_id).agg(F.count("*"), F.count("replaces")).first()
     return facts.select(
         "run_id",
         "entity_name",

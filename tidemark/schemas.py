@@ -87,17 +87,20 @@ VERDICT_TABLE = StructType([
     StructField("last_page", IntegerType()), StructField("kept_records", LongType()), _s("reason"),
 ])
 
+#: The saved marks, one current row per entity.
+STATE = "sync_state"
+
 TABLES = {
     CONTACTS.table: RECORD_TABLE,
     DEALS.table: RECORD_TABLE,
     USERS.table: USER_TABLE,
-    "sync_state": STATE_TABLE,
+    STATE: STATE_TABLE,
     "sync_log": RUN_LOG_TABLE,
     "quarantine": QUARANTINE_TABLE,
     "run_verdicts": VERDICT_TABLE,
 }
 
-# Tables that hold one current row per key; the others keep every row written.
-TABLE_KEYS = {CONTACTS.table: "record_id", DEALS.table: "record_id", USERS.table: "record_id", "sync_state": "entity_name"}
+# Tables whose rows are replaced by key.
+TABLE_KEYS = {CONTACTS.table: "record_id", DEALS.table: "record_id", USERS.table: "record_id"}
 
 OWNER_MAPPING_VIEW = "vw_owner_mapping"

@@ -1,26 +1,30 @@
-"""Stored tables as parquet, partitioned by the run that wrote each row.
+"""Stored tables as parquet, one partition for each write.
 
-A write replaces the partitions of its own runs and touches no other. So applying a run again,
-after a stop at any point, leaves the table as if it had been applied once, and the cost of a
-sync follows the new runs, not the table. Reading a table gives its current state through a
-view: of each key the row of its latest run. One writer per store is assumed.
+A write is a batch, numbered after the first run it applies. Applying a batch again, after a stop
+at any point, replaces its partition, so the table ends as if it had been applied once, and the
+cost of a sync follows the new runs, not the table. In tables with a key, each row names the batch
+whose row it replaces. The current rows are all rows but the replaced ones: while these are few,
+reading a table moves none of its payloads. One writer per store is assumed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.owners import owner_mapping_sql
-from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, TABLE_KEYS, TABLES, USERS
+from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, STATE, TABLE_KEYS, TABLES, USERS
 
 _NAME = re.compile(r"[A-Za-z_]\w*", re.ASCII)
 # Within each written file, rows are ordered by these columns so that parquet min/max
 # statistics let time-bounded reads skip row groups (a local sort, no shuffle).
 SORT_WITHIN_FILES = {CONTACTS.table: "modified_time_utc", DEALS.table: "modified_time_utc"}
+#: Up to this many replaced rows (a key of at most 100 characters and a number each) are broadcast.
+BROADCAST_REPLACED = 1_000_000
 
 
 class TableStore:
@@ -37,41 +41,105 @@ class TableStore:
     def qualified(self, table: str) -> str:
         return f"{self.namespace}.{table}"
 
+    def _stored(self, table: str) -> str:
+        return f"{self.qualified(table)}_batches"
+
     def ensure_tables(self) -> TableStore:
         """Create the namespace, any missing table and the views; idempotent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
         for table, schema in self.tables.items():
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "run_id")
+            columns = {f.name: f.dataType.simpleString() for f in schema.fields} | {"run_id": "bigint"}
+            if table in TABLE_KEYS:
+                columns["replaces"] = "bigint"
+            listed = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(table)}_by_run ({columns}, run_id BIGINT) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (run_id) LOCATION '{self.root}/{table}'"
+                f"CREATE TABLE IF NOT EXISTS {self._stored(table)} ({listed}, batch BIGINT) USING parquet "
+                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (batch) LOCATION '{self.root}/{table}'"
             )
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table)} AS {self._current(table, schema)}")
+        self.define_views()
+        return self
+
+    def define_views(self) -> None:
+        """Define the views anew; each broadcasts the table's replaced rows while they are few."""
+        counts = [
+            self.batches(t).where("replaces IS NOT NULL").select(F.lit(t).alias("table")) for t in TABLE_KEYS if self.batch_ids(t)
+        ]
+        many = set()
+        if counts:
+            every = counts[0]
+            for more in counts[1:]:
+                every = every.unionByName(more)
+            many = {r["table"] for r in every.groupBy("table").count().where(F.col("count") > BROADCAST_REPLACED).collect()}
+        for table, schema in self.tables.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table)} AS {self._current(table, schema, table not in many)}")
         records = [self.qualified(e.table) for e in (CONTACTS, DEALS)]
         view = owner_mapping_sql(records, self.qualified(USERS.table))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(OWNER_MAPPING_VIEW)} AS {view}")
-        return self
 
-    def _current(self, table: str, schema: StructType) -> str:
-        """The latest run of each key is found on narrow columns, before any payload is read."""
-        stored, columns = f"{self.qualified(table)}_by_run", ", ".join(f"rows.`{f.name}`" for f in schema.fields)
+    def _current(self, table: str, schema: StructType, few_replaced: bool) -> str:
+        stored = self._stored(table)
+        if table == STATE:
+            return (
+                f"SELECT entity_name, max_by(last_modified_time_utc, run_id) AS last_modified_time_utc, "
+                f"max_by(updated_at_utc, run_id) AS updated_at_utc FROM {stored} GROUP BY entity_name"
+            )
+        columns = ", ".join(f"`{f.name}`" for f in schema.fields)
         if table not in TABLE_KEYS:
-            return f"SELECT {columns} FROM {stored} AS rows"
-        key = TABLE_KEYS[table]
-        latest = f"SELECT {key}, max(run_id) AS run_id FROM {stored} GROUP BY {key}"
-        return f"SELECT {columns} FROM {stored} AS rows JOIN ({latest}) AS latest ON rows.{key} = latest.{key} AND rows.run_id = latest.run_id"
+            return f"SELECT {columns} FROM {stored}"
+        key, hint = TABLE_KEYS[table], "/*+ BROADCAST(gone) */" if few_replaced else ""
+        return (
+            f"SELECT {hint} {columns} FROM {stored} AS rows "
+            f"LEFT ANTI JOIN (SELECT {key}, replaces FROM {stored} WHERE replaces IS NOT NULL) AS gone "
+            f"ON rows.{key} = gone.{key} AND rows.batch = gone.replaces"
+        )
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
         return self.spark.table(self.qualified(table))
 
-    def rows_by_run(self, table: str) -> DataFrame:
-        """Every stored row with the run that wrote it, replaced ones too."""
-        return self.spark.table(f"{self.qualified(table)}_by_run")
+    def batches(self, table: str) -> DataFrame:
+        """Every stored row with `run_id` and `batch`, replaced ones too."""
+        return self.spark.table(self._stored(table))
+
+    def batch_ids(self, table: str) -> set[int]:
+        """The numbers of the stored batches, from the catalog."""
+        return {int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self._stored(table)}").collect()}
+
+    def replacing(self, table: str, rows: DataFrame, writing: Collection[int]) -> DataFrame:
+        """``rows`` (with `run_id` and `batch`, each key once in a batch) plus the batch each one `replaces`.
+
+        ``writing`` lists the batches that ``rows`` belong to; what they hold so far doesn't count.
+        A row of an earlier run than the stored row of its key is left out.
+        """
+        key = TABLE_KEYS[table]
+        stored_before = F.lit(None).cast("bigint")
+        if self.batch_ids(table) - set(writing):
+            kept = self.batches(table).where(~F.col("batch").isin(*writing))
+            gone = kept.where("replaces IS NOT NULL").select(key, F.col("replaces").alias("batch"))
+            current = kept.select(key, "batch", F.col("run_id").alias("_run")).join(gone, [key, "batch"], "left_anti")
+            rows = rows.join(current.withColumnRenamed("batch", "_before"), key, "left").where("_run IS NULL OR _run <= run_id")
+            stored_before = F.col("_before")
+        if len(writing) > 1:
+            stored_before = F.coalesce(F.lag("batch").over(Window.partitionBy(key).orderBy("run_id")), stored_before)
+        return rows.withColumn("replaces", stored_before).drop("_before", "_run")
+
+    def insert(self, table: str, rows: DataFrame) -> None:
+        """Store ``rows``, which hold all stored columns; they replace what their batches held before."""
+        rows = rows.select(*self.batches(table).columns)
+        if table in SORT_WITHIN_FILES:
+            rows = rows.sortWithinPartitions("batch", SORT_WITHIN_FILES[table])
+        rows.write.insertInto(self._stored(table), overwrite=True)
+
+    def write(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
+        """Store ``rows``, which hold `run_id`, as one batch; without ``batch`` each run is a batch of its own.
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Store ``rows``, which hold ``run_id``; they replace what the same runs wrote before."""
-        target = f"{self.qualified(table)}_by_run"
-        dealt = rows.select(*self.spark.table(target).columns).hint("rebalance", "run_id")
-        order: Sequence[str] = ["run_id", SORT_WITHIN_FILES[table]] if table in SORT_WITHIN_FILES else ["run_id"]
-        dealt.sortWithinPartitions(*order).write.insertInto(target, overwrite=True)
+        Rows of a table with a key are written as one batch, each key once.
+        """
+        rows = rows.withColumn("batch", F.col("run_id") if batch is None else F.lit(batch).cast("bigint"))
+        if table in TABLE_KEYS:
+            rows = self.replacing(table, rows, [batch])
+        elif batch is None:
+            rows = rows.hint("rebalance", "batch")
+        else:
+            rows = rows.coalesce(1)  # a row or so for each run
+        self.insert(table, rows)
