@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
-from tidemark.sources.landing import Landing
+from tidemark.sinks.scratch import shared_folder
+from tidemark.sources.landing import TABLE_NAMES, Landing
 
 RUNS = "run_id bigint, job_id bigint, module string, trigger_type string, force_full boolean, since_header string, started_at timestamp_ntz"
 PAGES = ("page_id bigint, run_id bigint, module string, page_no int, http_status int, more_records boolean, "
@@ -47,3 +49,11 @@ class LandingBuilder:
             records=spark.createDataFrame(self.records, RECORDS),
             users=spark.createDataFrame(self.users, USERS),
         )
+
+    def land(self, spark: SparkSession) -> str:
+        """Write the tables to a new folder, as jobs read them, and return it."""
+        folder = f"{shared_folder(spark)}/tests/{uuid.uuid4().hex[:12]}"
+        tables = self.build(spark)
+        for name, table in TABLE_NAMES.items():
+            getattr(tables, name).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+        return folder

@@ -35,6 +35,20 @@ CASES = [
     ("2024-0301", None),
     ("0000-01-01", None),
     ("2024-03-01T10:00+24:00", None),
+    ("2024-W09", dt.datetime(2024, 2, 26)),
+    ("2024W095", dt.datetime(2024, 3, 1)),
+    ("2024-W09-5T10:00+05:30", dt.datetime(2024, 3, 1, 4, 30)),
+    ("2020-W53-5", dt.datetime(2021, 1, 1)),
+    ("2021-W53", None),
+    ("2024-W00", None),
+    ("2024-W09-8", None),
+    ("2024-03-01T10:00+0530", dt.datetime(2024, 3, 1, 4, 30)),
+    ("2024-03-01T10:00:00+05", dt.datetime(2024, 3, 1, 5)),
+    ("2024-03-01x10:00", dt.datetime(2024, 3, 1, 10)),
+    ("2024-03-01T10:00:00+05:30:15", dt.datetime(2024, 3, 1, 4, 29, 45)),
+    ("2024-03-01T10:00:00-053015", dt.datetime(2024, 3, 1, 15, 30, 15)),
+    ("2024-03-01T10:00:00+05:3015", None),
+    ("2024-03-01T10:0030", None),
 ]
 
 

@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip
 
-# ISO 8601 as the source writes it: a date YYYY-MM-DD or YYYYMMDD, optionally
-# followed by T or one space and hh, hh:mm or hh:mm:ss (colons optional but
-# used consistently), an optional fraction after '.' or ',' (digits past the
-# sixth are dropped), and an optional Z or +hh:mm / -hh:mm offset.
+# ISO 8601, once Z is spelled +00:00: a date YYYY-MM-DD or YYYYMMDD, or a week date YYYY-Www[-D] or
+# YYYYWww[D]; optionally any one character and hh, hh:mm or hh:mm:ss (colons everywhere or nowhere),
+# with a fraction after '.' or ',' (digits past the sixth are dropped); after a time, optionally a
+# sign and an offset hh, hh:mm or hh:mm:ss, again with or without colons.
+_HOUR, _SIXTY = r"([01]\d|2[0-3])", r"([0-5]\d)"
 ISO_PATTERN = (
-    r"^(\d{4})(-?)(\d\d)\2(\d\d)"
-    r"(?:[T ]([01]\d|2[0-3])"
-    r"(?:(:?)([0-5]\d)(?:\6([0-5]\d)(?:[.,](\d{1,6})\d*)?)?)?"
-    r"(Z|([+-])([01]\d|2[0-3]):([0-5]\d))?)?$"
+    r"(?s)^(\d{4})(?:(-?)(\d\d)\2(\d\d)|-W(\d\d)(?:-(\d)(?!\d))?|W(\d\d)(\d)?)"
+    rf"(?:.{_HOUR}(?:(:?){_SIXTY}(?:\10{_SIXTY}(?:[.,](\d{{1,6}})\d*)?)?)?"
+    rf"(?:([+-]){_HOUR}(?:(:?){_SIXTY}(?:\16{_SIXTY})?)?)?)?$"
 )
-# The groups above, joined by '|' in this order: year, month, day, hour, minute,
-# second, fraction, sign, offset hour, offset minute.
-ISO_PARTS = "$1|$3|$4|$5|$7|$8|$9|$11|$12|$13"
+# The groups above, joined by '|' in this order: year, month, day, week, weekday, hour, minute,
+# second, fraction, sign, offset hour, offset minute, offset second.
+ISO_PARTS = "$1|$3|$4|$5$7|$6$8|$9|$11|$12|$13|$14|$15|$17|$18"
 
 # Day-first text as exported to spreadsheets: dd-mm-yyyy hh:mm[:ss], one-digit
 # parts allowed, always with a time.
@@ -49,23 +49,31 @@ def _seconds(whole: Column, fraction: Column) -> Column:
     return F.concat(_int_or(whole, 0).cast("string"), F.lit("."), F.rpad(frac, 6, "0")).cast("decimal(8,6)")
 
 
+def _iso_spelling(stripped: Column) -> Column:
+    return F.replace(stripped, F.lit("Z"), F.lit("+00:00"))
+
+
 def _iso(text: Column) -> Column:
-    return _iso_from_parts(_parts(text, ISO_PATTERN, ISO_PARTS))
+    return _iso_from_parts(_parts(_iso_spelling(text), ISO_PATTERN, ISO_PARTS))
+
+
+def _days(count: Column) -> Column:
+    return F.make_dt_interval(count, F.lit(0), F.lit(0), F.lit(0))
 
 
 def _iso_from_parts(p: Column) -> Column:
     year = _part(p, 1).cast("int")
-    local = F.try_make_timestamp_ntz(
-        year,
-        _part(p, 2).cast("int"),
-        _part(p, 3).cast("int"),
-        _int_or(_part(p, 4), 0),
-        _int_or(_part(p, 5), 0),
-        _seconds(_part(p, 6), _part(p, 7)),
-    )
-    sign = F.when(_part(p, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = F.make_dt_interval(F.lit(0), _int_or(_part(p, 9), 0) * sign, _int_or(_part(p, 10), 0) * sign, F.lit(0))
-    return F.when(year >= 1, local - offset)
+    time = _int_or(_part(p, 6), 0), _int_or(_part(p, 7), 0), _seconds(_part(p, 8), _part(p, 9))
+    by_day = F.try_make_timestamp_ntz(year, _part(p, 2).cast("int"), _part(p, 3).cast("int"), *time)
+    # Week 1 is the week of 4 January; a week belongs to the year that its Thursday lies in.
+    week, weekday = _part(p, 4).cast("int"), _int_or(_part(p, 5), 1)
+    fourth = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(4), *time)
+    monday = fourth + _days((week - 1) * 7 - F.weekday(fourth))
+    exists = (week >= 1) & weekday.between(1, 7) & (F.year(monday + _days(F.lit(3))) == year)
+    local = F.when(_part(p, 4) == "", by_day).when(exists, monday + _days(weekday - 1))
+    sign = F.when(_part(p, 10) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours, minutes, seconds = (_int_or(_part(p, i), 0) * sign for i in (11, 12, 13))
+    return F.when(year >= 1, local - F.make_dt_interval(F.lit(0), hours, minutes, seconds))
 
 
 DAY_FIRST_PARTS = "$1|$2|$3|$4|$5|$6"
@@ -105,7 +113,7 @@ def with_utc(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     parts = {}
     for out in columns:
         t = F.col(f"_{out}_t")
-        parts[f"_{out}_iso"] = _parts(t, ISO_PATTERN, ISO_PARTS)
+        parts[f"_{out}_iso"] = _parts(_iso_spelling(t), ISO_PATTERN, ISO_PARTS)
         parts[f"_{out}_dmy"] = _parts(t, DAY_FIRST_PATTERN, DAY_FIRST_PARTS)
     df = df.withColumns(parts)
     values = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from tidemark.plans.replay import Replay
 from tidemark.sinks.scratch import shared_folder
@@ -24,6 +24,6 @@ def landing(spark: SparkSession, path: str) -> Landing:
     return read_landing(spark, path)
 
 
-def replay(spark: SparkSession, path: str, parse_once: bool = False) -> Replay:
+def replay(spark: SparkSession, path: str, parse_once: bool = False, extra: dict[str, Column] | None = None) -> Replay:
     """The pure replay of every landed job, from empty tables."""
-    return Replay(read_landing(spark, path), LOOKBACK_MINUTES, parse_once=parse_once)
+    return Replay(read_landing(spark, path), LOOKBACK_MINUTES, parse_once=parse_once, extra=extra)

@@ -21,11 +21,14 @@ from tidemark.jobs.common import landing, new_store, replay
 from tidemark.operators import constraints as C
 from tidemark.operators import project as proj
 from tidemark.operators.pages import lines_of_complete_runs
+from tidemark.operators.quantiles import exact_quantile
 from tidemark.schemas import RECORD_MODULES, USERS
+from tidemark.sinks.scratch import stored
 from tidemark.sources.landing import changed_since, distinct_lines
 
 INCREMENTAL_SINCE = "2024-02-15 00:00:00"
 HOT_KEYS_PER_MODULE = 20
+LAG_THRESHOLD_SECONDS = 86_400  # a day, as the sync runs daily
 
 
 def _all_record_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -265,6 +268,23 @@ def sync_lag_by_run(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def lag_sla_breaches(spark: SparkSession, path: str, threshold: int = LAG_THRESHOLD_SECONDS) -> DataFrame:
+    """Runs whose 95th-percentile lag exceeds ``threshold`` seconds, with the owners of their late lines.
+
+    Owners rank by the number of late lines; those with equal numbers share a rank.
+    """
+    lines = distinct_lines(replay(spark, path, parse_once=True).record_lines).filter(F.col("modified_time_utc").isNotNull())
+    micros = F.timestamp_diff("MICROSECOND", "modified_time_utc", "landed_at")
+    lags = stored(lines.select("run_id", "module", "owner_id", micros.alias("lag")), "lags")
+    limit, seconds = threshold * 1_000_000, lambda c: (F.col(c) / F.lit(1_000_000.0))
+    slow = exact_quantile(lags, "run_id", "lag", 95).filter(F.col("lag") > limit).select("run_id", seconds("lag").alias("p95_lag"))
+    owners = lags.filter(F.col("lag") > limit).groupBy("run_id", "module", "owner_id").agg(F.count("*").alias("late_lines"), F.max("lag").alias("_max"))
+    rank = F.rank().over(Window.partitionBy("run_id").orderBy(F.col("late_lines").desc())).cast("bigint")
+    return owners.join(slow, "run_id").select(
+        "run_id", "owner_id", "module", "p95_lag", "late_lines", seconds("_max").alias("max_lag"), rank.alias("owner_rank")
+    )
+
+
 def owner_daily_activity(spark: SparkSession, path: str) -> DataFrame:
     """Landed changes per owner, module and modification day."""
     lines = proj.keyed(_batch_record_lines(spark, path)).filter(F.col("modified_time_utc").isNotNull())

@@ -26,13 +26,30 @@ def _f(name: str) -> Column:
     return P.field(F.col("_v"), name)
 
 
+def text_field(name: str) -> Column:
+    """A top-level payload field that is a JSON string, for ``extra`` columns of :func:`project_records`."""
+    return P.string_only(_f(name))
+
+
+def number_field(name: str, kind: str) -> Column:
+    """A top-level payload field that is a JSON number, as the decimal type ``kind``, rounded half up.
+
+    The digits come from the payload's text; NULL when the number doesn't fit.
+    """
+    exact = F.from_json(F.col("payload"), f"`{name}` {kind}")[name]
+    return F.when(P.field_type(_f(name)) == "number", exact)
+
+
 def key_column() -> Column:
     return P.record_key(_f("id"))
 
 
-def project_records(lines: DataFrame) -> DataFrame:
+def project_records(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Add the stored contact or deal columns to every line, keyless ones included.
 
+    ``extra`` names further columns, made with :func:`text_field`, :func:`number_field` or from
+    the landed columns.
+
     Extra columns: ``is_object`` (the payload is one JSON object) and
     ``mark_time``, the modification time as the checkpoint reads it, where a JSON
     number counts by its digits.
@@ -48,12 +65,13 @@ def project_records(lines: DataFrame) -> DataFrame:
         P.string_only(_f("Created_Time")).alias("_created"),
         P.string_only(modified).alias("_modified"),
         F.when(P.field_type(modified) == "number", P.text_of(modified)).alias("_modified_number"),
+        *[column.alias(name) for name, column in (extra or {}).items()],
     )
     timed = with_utc(extracted, {"created_time_utc": "_created", "modified_time_utc": "_modified"})
     return timed.select(
         *lines.columns, "is_object", "record_id", "owner_id", "owner_name", "created_time_utc", "modified_time_utc",
         F.coalesce(F.col("modified_time_utc"), parse_utc_number(F.col("_modified_number"))).alias("mark_time"),
-        F.col("payload").alias("payload_json"),
+        F.col("payload").alias("payload_json"), *(extra or {}),
     )
 
 

@@ -44,6 +44,7 @@ class Replay:
     ``alone`` applies each run by itself, whatever the earlier modules of its job did.
     ``parse_once`` writes the projected lines and the per-run table when first used. What is built
     on them then reads typed columns and parses no payload twice; the rows come without payloads.
+    ``extra`` adds columns to the contact and deal lines (see :func:`project_records`).
     """
 
     def __init__(
@@ -54,12 +55,14 @@ class Replay:
         pending: Column | None = None,
         alone: bool = False,
         parse_once: bool = False,
+        extra: dict[str, Column] | None = None,
     ) -> None:
         self.landing = landing
         self.lookback_minutes = lookback_minutes
         self.marks_before = marks_before
         self.alone = alone
         self.parse_once = parse_once
+        self.extra = extra or {}
         self.pending = pending if pending is not None else F.lit(True)
 
     def _parsed(self, projected: DataFrame, purpose: str) -> DataFrame:
@@ -84,7 +87,7 @@ class Replay:
         lines deduplicate narrow columns, and the key reduction treats copies as ties.
         """
         lines = lines_of_complete_runs(self.landing.records, self._complete(RECORD_MODULES))
-        return self._parsed(project_records(lines), "record-lines")
+        return self._parsed(project_records(lines, self.extra), "record-lines")
 
     @cached_property
     def user_lines(self) -> DataFrame:
@@ -180,7 +183,7 @@ class Replay:
         return keyed(lines).join(runs, "run_id")
 
     def _rows(self, module: str, keys: list[str]) -> DataFrame:
-        row = USER_ROW if module == "users" else RECORD_ROW
+        row = USER_ROW if module == "users" else (*RECORD_ROW, *self.extra)
         winners = last_write_per_key(self.written_lines(module), keys, "seq")
         return winners.select("run_id", *[c for c in row if c in winners.columns], "last_synced_at_utc")
 

@@ -18,6 +18,7 @@ from tidemark.functions.timestamps import minus_minutes, since_header
 from tidemark.operators.pages import page_verdicts
 from tidemark.plans.replay import DEFAULT_LOOKBACK_MINUTES, Replay
 from tidemark.schemas import ENTITIES, INCREMENTAL, RECORD_MODULES, STATE, entity
+from tidemark.sinks.scratch import stored
 from tidemark.sinks.tables import TableStore
 from tidemark.sources.landing import Landing
 
@@ -76,23 +77,21 @@ def _logged(store: TableStore, facts: DataFrame) -> DataFrame:
 
 def _write_in_order(store: TableStore, replay: Replay) -> None:
     """Write the applied runs one after another, each one's mark after its data."""
-    marks = {r["run_id"]: r for r in replay.marks().collect()}
+    marks = {r["run_id"] for r in replay.marks().select("run_id").collect()}
     runs = replay.written_runs().select("run_id", "module").orderBy("run_id").collect()
     staged = {}
     for e in ENTITIES:
         batches = [r["run_id"] for r in runs if r["module"] == e.module]
         if batches:
-            rows = replay.run_rows(e.module).withColumn("batch", F.col("run_id"))
-            staged[e.module] = e.table, store.replacing(e.table, rows, batches).persist(StorageLevel.DISK_ONLY)
-    try:
-        for run_id, module in runs:
-            table, rows = staged[module]
-            store.insert(table, rows.filter(F.col("batch") == run_id))
-            if run_id in marks:
-                store.write(STATE, store.spark.createDataFrame([marks[run_id]], replay.marks().schema), run_id)
-    finally:
-        for _, rows in staged.values():
-            rows.unpersist()
+            rows = store.replacing(e.table, replay.run_rows(e.module).withColumn("batch", F.col("run_id")), batches)
+            # Sorted by run, so that each write reads its own part only.
+            staged[e.module] = e.table, stored(rows.sortWithinPartitions("batch"), "staged-runs")
+    mark_rows = stored(replay.marks().coalesce(1), "staged-marks")
+    for run_id, module in runs:
+        table, rows = staged[module]
+        store.insert(table, rows.filter(F.col("batch") == run_id))
+        if run_id in marks:
+            store.write(STATE, mark_rows.filter(F.col("run_id") == run_id), run_id)
 
 
 def _write_at_once(store: TableStore, replay: Replay, stop_after_data_of: str | None) -> None:

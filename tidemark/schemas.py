@@ -87,6 +87,13 @@ VERDICT_TABLE = StructType([
     StructField("last_page", IntegerType()), StructField("kept_records", LongType()), _s("reason"),
 ])
 
+HISTORY_TABLE = StructType([
+    _s("module", False), _s("record_id", False), StructField("run_id", LongType(), False), _t("valid_from_utc", False),
+    _t("valid_to_utc"), _s("owner_id"), _s("owner_name"), _t("created_time_utc"), _t("modified_time_utc"), _s("payload_json", False),
+])
+
+#: Every version of contacts and deals with the period in which it was current.
+HISTORY = "record_history"
 #: The saved marks, one current row per entity.
 STATE = "sync_state"
 
@@ -94,12 +101,16 @@ TABLES = {
     CONTACTS.table: RECORD_TABLE,
     DEALS.table: RECORD_TABLE,
     USERS.table: USER_TABLE,
+    HISTORY: HISTORY_TABLE,
     STATE: STATE_TABLE,
     "sync_log": RUN_LOG_TABLE,
     "quarantine": QUARANTINE_TABLE,
     "run_verdicts": VERDICT_TABLE,
 }
 
+# Tables with a row or so for each run.
+SMALL_TABLES = {STATE, "sync_log", "run_verdicts"}
+
 # Tables whose rows are replaced by key.
 TABLE_KEYS = {CONTACTS.table: "record_id", DEALS.table: "record_id", USERS.table: "record_id"}
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.owners import owner_mapping_sql
-from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, STATE, TABLE_KEYS, TABLES, USERS
+from tidemark.schemas import CONTACTS, DEALS, OWNER_MAPPING_VIEW, SMALL_TABLES, STATE, TABLE_KEYS, TABLES, USERS
 
 _NAME = re.compile(r"[A-Za-z_]\w*", re.ASCII)
 # Within each written file, rows are ordered by these columns so that parquet min/max
@@ -140,6 +140,6 @@ class TableStore:
             rows = self.replacing(table, rows, [batch])
         elif batch is None:
             rows = rows.hint("rebalance", "batch")
-        else:
-            rows = rows.coalesce(1)  # a row or so for each run
+        elif table in SMALL_TABLES:
+            rows = rows.coalesce(1)
         self.insert(table, rows)

@@ -17,9 +17,9 @@ from tidemark.functions.payload import configure_session
 from tidemark.schemas import ENTITIES, RECORD_MODULES, USERS
 from tidemark.sources.landing import PAGE_COLUMNS, RECORD_COLUMNS, RUN_COLUMNS, USER_COLUMNS, Landing
 
-# A line's place in landing order is one number: the run, then the page, then the position,
-# with this many bits for each of the last two. Reading fails if one doesn't fit.
-PAGE_BITS = POSITION_BITS = 20
+# A line's place in landing order is one number: the run, then the page, then the position. Page
+# and position take their whole range of values, so any three fit into the 38 digits of a decimal.
+RANGE = 1 << 31
 
 
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
@@ -49,11 +49,8 @@ def page_lines(pages: DataFrame) -> DataFrame:
     """Flatten pages into lines in arrival order; a page without records gives none."""
     kept = [c for c in ("fetched_at",) if c in pages.columns]
     exploded = pages.select("module", "run_id", "page_no", *kept, F.posexplode("records").alias("pos", "payload"))
-    page = F.shiftleft(F.col("run_id"), PAGE_BITS) + F.col("page_no")
-    fits = (F.col("page_no") < 1 << PAGE_BITS) & (F.col("pos") < 1 << POSITION_BITS) & (F.col("run_id") < 1 << 62 - PAGE_BITS - POSITION_BITS)
-    seq = F.when(fits, F.shiftleft(page, POSITION_BITS) + F.col("pos")).otherwise(
-        F.raise_error(F.lit("a run, page or position is too large to order landed lines"))
-    )
+    whole = lambda column: F.col(column).cast("decimal(19,0)")
+    seq = whole("run_id") * F.lit(RANGE * RANGE).cast("decimal(19,0)") + (F.col("page_no").cast("bigint") * RANGE + F.col("pos"))
     return exploded.select(seq.alias("seq"), "module", "run_id", "page_no", "pos", *kept, "payload")
 
 
