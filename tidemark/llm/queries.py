@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, language, language_model, line_dedup, mixing, packing, sharding, simhash, token_files, vector_dedup
+from tidemark.llm import (
+    exact_dedup, language, language_model, line_dedup, main_text, manifest, mixing, packing, ranking, sharding, simhash, token_files, vector_dedup,
+)
 from tidemark.sinks.scratch import scratch_folder
 
 
@@ -99,3 +101,28 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label whose cosines reach 0.98."""
     found = vector_dedup.mark_similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.98)
     return found.select("vec_id", "n_links", "component_id", "kept")
+
+
+def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, checked against texts of which half have lost their line ends."""
+    docs = _documents(spark, folder)
+    leaf = lambda text: manifest.digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [text])
+    received = F.when(_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("source", "doc_id", leaf(F.col("text")).alias("leaf"), leaf(received).alias("received"))
+    proved = manifest.manifest(leaves).withColumn("folded_root", manifest.fold(F.col("received"), F.col("proof")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    index = ranking.build_index(_documents(spark, folder))
+    return ranking.rank(index, spark.read.parquet(f"{folder}/benchmark.parquet"), top=50)
