@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import strip
 from tidemark.jobs.common import replay
 from tidemark.operators.components import linked_by_values
-from tidemark.operators.project import number_field, text_field
+from tidemark.operators.project import number_field, object_field, text_field
 from tidemark.schemas import CONTACTS, DEALS, USERS
 from tidemark.sinks.scratch import stored
 
@@ -76,3 +76,50 @@ def deal_stage_flow(spark: SparkSession, path: str) -> DataFrame:
     return left.where("left_at IS NOT NULL").groupBy("from_stage", "to_stage").agg(
         F.count("*").alias("moves"), F.count_distinct("record_id").alias("deals"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours")
     )
+
+
+def pipeline_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """How many deals, and what total amount, stood in each sales stage at the end of every day.
+
+    A deal leaves its stage's totals on the day when a later batch writes it again. Totals follow
+    from these changes; the table isn't rebuilt for each day.
+    """
+    r = replay(spark, path, parse_once=True, extra={"stage": text_field("Stage"), "_amount": _amount()})
+    lines = r.written_lines(DEALS.module)
+    writes = lines.groupBy("record_id", "run_id").agg(F.max_by(F.struct("stage", "_amount", "last_synced_at_utc"), "seq").alias("w"))
+    following = F.lead(F.to_date("w.last_synced_at_utc")).over(Window.partitionBy("record_id").orderBy("run_id"))
+    writes = writes.select(F.col("w.stage").alias("stage"), "w._amount", F.to_date("w.last_synced_at_utc").alias("day"), following.alias("until"))
+    change = lambda day, sign: F.struct(F.col(day).alias("at"), F.lit(sign).alias("sign"))
+    changes = writes.where("until IS NULL OR until > day").select("stage", "_amount", F.inline(F.array(change("day", 1), change("until", -1)))).where("at IS NOT NULL")
+    per_day = changes.groupBy("stage", "at").agg(
+        F.sum("sign").alias("deals"), F.sum(F.when(F.col("_amount").isNotNull(), F.col("sign"))).alias("known"), F.sum(F.col("_amount") * F.col("sign")).cast("decimal(38,6)").alias("amount")
+    )
+    order = Window.partitionBy("stage").orderBy("at")
+    total = lambda column: F.sum(column).over(order)
+    last_day = r.written_runs(DEALS.module).agg(F.max(F.to_date("started_at")).alias("last_day"))
+    held = per_day.select(
+        "stage", "at", F.lead("at").over(order).alias("next"), total("deals").alias("deals"), total("known").alias("known"), total("amount").cast("decimal(38,6)").alias("amount")
+    ).where("deals > 0").crossJoin(last_day)  # one row
+    days = F.sequence(F.col("at"), F.coalesce(F.date_sub("next", 1), F.col("last_day")))
+    return held.select(F.explode(days).alias("day_utc"), "stage", "deals", F.when(F.col("known") > 0, F.col("amount")).alias("amount"))
+
+
+def account_overview(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer company with its contacts, the deals linked through them and the latest change.
+
+    Contacts without an account, and deals whose contact isn't stored or has none, form one group.
+    """
+    fields = {
+        "_account": object_field("Account_Name", "id"), "_name": object_field("Account_Name", "name", strings_only=True),
+        "_contact": object_field("Contact_Name", "id"), "_amount": _amount(),
+    }
+    r = replay(spark, path, parse_once=True, extra=fields)
+    contacts = r.final_rows(CONTACTS.module).select("record_id", "_account", F.when(F.col("_account").isNotNull(), F.col("_name")).alias("_name"), "modified_time_utc")
+    deals = r.final_rows(DEALS.module).select("_contact", "_amount", "modified_time_utc")
+    linked = deals.join(contacts.select(F.col("record_id").alias("_contact"), "_account"), "_contact", "left")
+    rows = contacts.select("_account", "_name", F.lit(None).cast("decimal(38,6)").alias("_amount"), "modified_time_utc", F.lit(1).alias("c"), F.lit(0).alias("d"))
+    rows = rows.unionByName(linked.select("_account", F.lit(None).cast("string").alias("_name"), "_amount", "modified_time_utc", F.lit(0).alias("c"), F.lit(1).alias("d")))
+    return rows.groupBy(F.col("_account").alias("account_id")).agg(
+        F.max("_name").alias("account_name"), F.sum("c").alias("contacts"), F.sum("d").alias("deals"),
+        F.sum("_amount").cast("decimal(38,6)").alias("amount"), F.max("modified_time_utc").alias("last_modified"),
+    )

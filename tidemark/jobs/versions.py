@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timestamps import minus_minutes
 from tidemark.jobs.common import LOOKBACK_MINUTES, new_store, replay
 from tidemark.operators.intervals import blocks_of_number, blocks_of_span, stretches
+from tidemark.operators.project import keyed, project_records
 from tidemark.plans.replay import Replay
 from tidemark.schemas import CONTACTS, DEALS, HISTORY, RECORD_MODULES, USERS
 from tidemark.sinks.scratch import stored
@@ -137,3 +138,22 @@ def owner_mapping_history(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(jobs, "since").select(
         "owner_id", "owner_name", "email", F.col("since").alias("from_job_id"), "from_utc", F.col("until").alias("until_job_id")
     )
+
+
+def unstored_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Contacts and deals whose newest landed change never reached the tables, to fetch them again.
+
+    Landed lines count wherever they lie: in failed and skipped runs and beyond a run's last page.
+    """
+    r = replay(spark, path, parse_once=True)
+    every = keyed(project_records(r.landing.records)).groupBy("module", "record_id").agg(
+        F.max(F.struct(F.col("modified_time_utc").alias("at"), (-F.col("run_id")).alias("run"))).alias("newest")
+    )
+    written = None
+    for module in RECORD_MODULES:
+        lines = r.written_lines(module).groupBy("module", "record_id").agg(F.max("modified_time_utc").alias("newest_written"), F.lit(True).alias("stored"))
+        written = lines if written is None else written.unionByName(lines)
+    both = every.join(written, ["module", "record_id"], "left").select(
+        "module", "record_id", F.coalesce("stored", F.lit(False)).alias("stored"), F.col("newest.at").alias("newest_landed"), "newest_written", (-F.col("newest.run")).alias("run_id")
+    )
+    return both.where("NOT stored OR newest_landed > newest_written OR (newest_landed IS NOT NULL AND newest_written IS NULL)")

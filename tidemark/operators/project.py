@@ -31,6 +31,12 @@ def text_field(name: str) -> Column:
     return P.string_only(_f(name))
 
 
+def object_field(name: str, part: str, strings_only: bool = False) -> Column:
+    """The field ``part`` of a top-level payload object as text, or only if it is a JSON string."""
+    value = F.try_variant_get(_f(name), f"$['{part}']", "variant")
+    return P.string_only(value) if strings_only else P.text_of(value)
+
+
 def number_field(name: str, kind: str) -> Column:
     """A top-level payload field that is a JSON number, as the decimal type ``kind``, rounded half up.
 
