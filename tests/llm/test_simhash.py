@@ -4,8 +4,8 @@ import re
 import numpy as np
 import xxhash
 
-from tidemark.llm.components import connected_components
 from tidemark.llm.simhash import _links, drop_near_copies, linked_fingerprints, mark_near_copies
+from tidemark.operators.components import connected_components
 
 
 def plain_fingerprint(text):

@@ -1,12 +1,8 @@
-"""Connected components of a graph given as links between numbered nodes."""
+"""Sets of nodes joined by links, within one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tidemark.sinks.scratch import stored
 
 
 def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -19,28 +15,3 @@ def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(label, np.maximum(la, lb)[apart], np.minimum(la, lb)[apart])
         while not np.array_equal(up := label[label], label):
             label[:] = up
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and `root` (the smallest node reachable) for every node in links `a`, `b`.
-
-    Alternates two steps until nothing changes: every node hands its larger neighbours to its
-    smallest one, then every node hands its smaller neighbours to the smallest. Each step is an
-    aggregation and a join on links only, written out, so no component is gathered in one task.
-    """
-    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "links")
-    state = None
-    while True:
-        both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-        least = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
-        large = both.where("lo > hi").join(least, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct()
-        large = stored(large, "links")
-        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = large.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        links = stored(small.unionByName(least.select("hi", F.col("m").alias("lo"))).distinct(), "links")
-        now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(hi, lo))"), F.sum(F.col("lo").cast("decimal(20,0)"))).first()
-        if now == state:
-            break
-        state = now
-    roots = links.select(F.col("lo").alias("node")).distinct()
-    return links.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(roots.select("node", F.col("node").alias("root")))

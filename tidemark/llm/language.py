@@ -8,7 +8,7 @@ the nearest language wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -114,11 +114,11 @@ def identify(text: Column, profiles: pd.DataFrame, size: int = PROFILE_SIZE) ->
     return predicted(text)
 
 
-def keep_recognised(docs: DataFrame) -> DataFrame:
-    """The rows whose text can be assigned to a language, with their columns.
+def keep_languages(docs: DataFrame, languages: Collection[str], least_score: float = 0.0) -> DataFrame:
+    """The rows whose text is in one of ``languages`` with at least this score, with their columns.
 
-    Profiles come from the table's own labelled rows. Only null texts and texts without letters
-    go, also when no row has a label to learn from.
+    Profiles come from the table's own labelled rows. Null texts and texts without letters go.
+    When no row has a label to learn from, every text with letters stays.
     """
 
     @F.pandas_udf("boolean")
@@ -127,5 +127,7 @@ def keep_recognised(docs: DataFrame) -> DataFrame:
 
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
     profiles, text = learn_profiles(docs), F.col("text")
-    kept = has_letters(text) if profiles.empty else identify(text, profiles)["lang"] != UNKNOWN
-    return unpacked(docs.select(row.alias("doc"), kept.alias("found")).where("found"))
+    found = docs.select(row.alias("doc"), (has_letters(text) if profiles.empty else identify(text, profiles)).alias("found"))
+    if profiles.empty:
+        return unpacked(found.where("found"))
+    return unpacked(found.where(F.col("found.lang").isin(*languages) & (F.col("found.score") >= least_score)))

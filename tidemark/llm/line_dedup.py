@@ -4,7 +4,7 @@ A window is the shortest run of lines from or up to a given line that has enough
 with the smallest hash in a window is its fingerprint. Two texts that share a long enough run of
 lines share all windows in it, and so their fingerprints: none is missed. Each fingerprint is
 joined with the first place that has it in an equal window, the match is extended line by line
-both ways, and the later run goes. Neighbouring windows mostly have the same fingerprint, so
+both ways, and the later run goes. Two texts are compared once for all matches at one distance. Neighbouring windows mostly have the same fingerprint, so
 few matches are left to extend.
 
 Everything is DataFrame work: line hashes are compared, never lines.
@@ -82,22 +82,27 @@ def repeated_runs(base: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     arrays = lines.join(matched, "uid", "left_semi").groupBy("uid").agg(F.array_sort(F.collect_list(line)).alias("lines"))
     arrays = stored(arrays, "line-arrays")
     hashes = arrays.select(F.col("uid").alias("source"), F.col("lines.hash").alias("theirs"))
-    both = pairs.join(arrays, "uid").join(hashes, "source")
-
-    def same_from(own: Column, other: Column) -> Column:
-        """How many lines at the start of two arrays are equal."""
-        length = F.least(F.size(own), F.size(other))
-        differs = F.zip_with(F.slice(own, 1, length), F.slice(other, 1, length), lambda a, b: a != b)
-        end = F.array_position(differs, True)
-        return F.when(end > 0, end - 1).otherwise(length).cast("int")
+    # Matches that two texts have at one distance lie on one diagonal, which is compared once.
+    shift = (F.col("at") - F.col("source_at")).alias("shift")
+    diagonals = pairs.select("uid", "source", "source_id", shift).distinct()
+    both = diagonals.join(arrays, "uid").join(hashes, "source")
 
     ours, theirs = F.col("lines.hash"), F.col("theirs")
-    up = same_from(F.reverse(F.slice(ours, F.lit(1), F.col("at"))), F.reverse(F.slice(theirs, F.lit(1), F.col("source_at"))))
-    down = same_from(F.slice(ours, F.col("at") + 1, F.size(ours)), F.slice(theirs, F.col("source_at") + 1, F.size(theirs)))
-    runs = both.select("uid", "source_id", "lines", (F.col("at") - up).alias("lo"), (F.col("at") + down - 1).alias("hi"))
-    start, end = F.get("lines", F.col("lo")), F.get("lines", F.col("hi"))
-    found = runs.where(end["last"] - start["first"] >= run_words)
-    return found.select("uid", start["line"].alias("line_from"), end["line"].alias("line_to"), "source_id").distinct()
+    begin, end = F.greatest("shift", F.lit(0)), F.least(F.size(ours), F.size(theirs) + F.col("shift"))
+    both = both.withColumns({"ours": ours, "begin": begin.cast("int"), "end": end.cast("int")})
+    # The lines that differ, with a border on either side, part the diagonal into runs of equal lines.
+    inner = F.filter(F.sequence("begin", F.col("end") - 1), lambda i: F.get("ours", i) != F.get("theirs", i - F.col("shift").cast("int")))
+    both = both.withColumn("borders", F.concat(F.array(F.col("begin") - 1), inner, F.array("end")))
+    gaps = F.transform(
+        F.sequence(F.lit(0), F.size("borders") - 2),
+        lambda i: F.struct((F.get("borders", i) + 1).alias("lo"), (F.get("borders", i + 1) - 1).alias("hi")),
+    )
+    long_enough = lambda run: (run["lo"] <= run["hi"]) & (F.get("lines", run["hi"])["last"] - F.get("lines", run["lo"])["first"] >= run_words)
+    found = F.transform(
+        F.filter(gaps, long_enough),
+        lambda run: F.struct(F.get("lines", run["lo"])["line"].alias("line_from"), F.get("lines", run["hi"])["line"].alias("line_to")),
+    )
+    return both.select("uid", "source_id", F.inline(found)).select("uid", "line_from", "line_to", "source_id").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:

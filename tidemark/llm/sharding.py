@@ -3,7 +3,7 @@
 In a uniformly random order of all rows, the number of rows that a given partition sends to a
 given shard follows a multivariate hypergeometric distribution. So those numbers are drawn
 first. Each partition then permutes its own rows to decide which of them go where, the rows
-are exchanged, and each block of a shard is permuted again.
+are exchanged, and each shard is permuted again, in blocks that rows fall into at random.
 
 The matrix is never held as a whole. Its rows are drawn by splitting the partitions in halves:
 every task repeats the few draws that lead to its own row, from the same seeds.
@@ -74,34 +74,35 @@ def shard(docs: DataFrame, shards: int, seed: int = 0, block_rows: int = BLOCK_R
     rows = base.groupBy(partition.alias("partition")).count().orderBy("partition").collect()
     names, counts = np.array([r[0] for r in rows], dtype=np.int64), np.array([r[1] for r in rows], dtype=np.int64)
 
-    of_shard, start, size = [], [], []
-    for number in range(shards):
-        held = int(counts.sum()) // shards + (number < int(counts.sum()) % shards)
-        cuts = np.linspace(0, held, max(1, ceil(held / block_rows)) + 1).astype(np.int64)
-        of_shard += [number] * (len(cuts) - 1)
-        start += cuts[:-1].tolist()
-        size += np.diff(cuts).tolist()
-    columns, of_shard, start = np.array(size, dtype=np.int64), np.array(of_shard), np.array(start, dtype=np.int64)
+    number = np.arange(shards)
+    columns = int(counts.sum()) // shards + (number < int(counts.sum()) % shards)
     dealt: dict[int, np.ndarray] = {}
 
-    def blocks_of(number: int) -> np.ndarray:
-        """The block of each row of a partition, by its place there."""
-        if number not in dealt:
+    def shards_of(partition: int) -> np.ndarray:
+        """The shard of each row of a partition, by its place there."""
+        if partition not in dealt:
             dealt.clear()
-            sent = matrix_row(counts, columns, int(np.searchsorted(names, number)), seed)
-            order = np.random.default_rng([seed, 1, number])
-            dealt[number] = order.permutation(np.repeat(np.arange(len(columns)), sent))
-        return dealt[number]
-
-    @F.pandas_udf("shard int, block long, start long")
-    def destination(uids: pd.Series) -> pd.DataFrame:
-        numbers, places = uids.to_numpy() >> PLACE_BITS, uids.to_numpy() & ((1 << PLACE_BITS) - 1)
-        block = np.empty(len(uids), dtype=np.int64)
-        for number in np.unique(numbers):
-            own = numbers == number
-            block[own] = blocks_of(int(number))[places[own]]
-        return pd.DataFrame({"shard": of_shard[block].astype(np.int32), "block": block, "start": start[block]})
-
-    again = Window.partitionBy("to.block").orderBy(F.xxhash64("uid", F.lit(seed)), "uid")
-    placed = base.withColumn("to", destination("uid")).withColumn("place", F.row_number().over(again) - 1)
-    return unpacked(placed, shard=F.col("to.shard"), slot=F.col("to.start") + F.col("place"))
+            sent = matrix_row(counts, columns, int(np.searchsorted(names, partition)), seed)
+            order = np.random.default_rng([seed, 1, partition])
+            dealt[partition] = order.permutation(np.repeat(number, sent))
+        return dealt[partition]
+
+    @F.pandas_udf("int")
+    def destination(uids: pd.Series) -> pd.Series:
+        partitions, places = uids.to_numpy() >> PLACE_BITS, uids.to_numpy() & ((1 << PLACE_BITS) - 1)
+        shard = np.empty(len(uids), dtype=np.int32)
+        for partition in np.unique(partitions):
+            own = partitions == partition
+            shard[own] = shards_of(int(partition))[places[own]]
+        return pd.Series(shard)
+
+    blocks = max(1, ceil(int(columns.max()) / block_rows))
+    block = F.pmod(F.xxhash64("uid", F.lit(seed), F.lit("block")), F.lit(blocks))
+    to_shard = lambda rows: rows.withColumn("to", destination("uid")).withColumn("block", block)
+    # Where each block starts follows from the sizes of those before it; this pass reads row numbers only.
+    sizes = to_shard(base.select("uid")).groupBy("to", "block").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("to").orderBy("block")) - F.col("n")
+    starts = sizes.select("to", "block", before.alias("start"))
+    again = Window.partitionBy("to", "block").orderBy(F.xxhash64("uid", F.lit(seed)), "uid")
+    placed = to_shard(base).withColumn("place", F.row_number().over(again) - 1).join(starts, ["to", "block"])
+    return unpacked(placed, shard=F.col("to"), slot=F.col("start") + F.col("place"))

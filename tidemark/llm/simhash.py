@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components, merge_labels
+from tidemark.llm.components import merge_labels
 from tidemark.llm.rows import numbered, unpacked
+from tidemark.operators.components import connected_components
 from tidemark.sinks.scratch import stored
 
 #: Fingerprints in one block of the index, and children of one node.

@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components, merge_labels
+from tidemark.llm.components import merge_labels
 from tidemark.llm.rows import numbered, unpacked
+from tidemark.operators.components import connected_components
 from tidemark.sinks.scratch import stored
 
 #: Vectors from which pivots are chosen, at most so many pivots, and their greatest cosine with each other.
