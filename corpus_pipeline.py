@@ -16,9 +16,13 @@ from tidemark.llm import exact_dedup, language, mixing, packing, simhash
 from tidemark.sinks.scratch import stored
 
 
-def recognised_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any text in a language go."""
-    return language.keep_recognised(docs)
+#: Texts in other languages go.
+LANGUAGES = ("de", "en", "es", "fr")
+
+
+def wanted_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents in other languages go, and so do null and empty texts and those without letters."""
+    return language.keep_languages(docs, LANGUAGES)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +46,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 STAGES = [
-    ("language", recognised_language),
+    ("language", wanted_languages),
     ("exact copies", without_exact_copies),
     ("near copies", without_near_copies),
     ("source mix", sources_mixed),
