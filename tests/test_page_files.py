@@ -1,11 +1,17 @@
+import datetime as dt
 import json
 import tempfile
+import uuid
 from pathlib import Path
 
 import pytest
+from landing_builder import RUNS
 
 from tidemark.operators.pages import page_verdicts
-from tidemark.sources.pages import page_lines, page_table, read_page_files
+from tidemark.plans.sync import sync_pending
+from tidemark.sinks.scratch import shared_folder
+from tidemark.sinks.tables import TableStore
+from tidemark.sources.pages import land_page_files, page_lines, page_table, read_page_files
 
 # Made-up records for the test; the long decimal checks that the element text is kept.
 PAGES = {
@@ -68,3 +74,16 @@ def test_long_pages_keep_all_records_in_order(spark):
     lines = page_lines(pages).orderBy("seq").collect()
     assert [(r["page_no"], r["payload"]) for r in lines] == [(p, x) for p in (1, 2) for x in records]
     assert len({r["seq"] for r in lines}) == 3000
+
+
+def test_runs_numbered_by_date_and_time_are_synced(spark):
+    root = Path(tempfile.mkdtemp(prefix="tidemark-pages-"))
+    first, second = 20240201013000, 20240202013000
+    _land(root, {
+        ("Contacts", first): [{"data": ['{"id": "1", "n": 1}', '{"id": "1", "n": 2}'], "info": {"more_records": True}}, {"data": ['{"id": "2"}']}],
+        ("Contacts", second): [{"data": ['{"id": "2", "n": 3}']}],
+    })
+    runs = [(run, run, "Contacts", "timer", False, None, dt.datetime(2024, 2, day)) for day, run in ((1, first), (2, second))]
+    store = TableStore(spark, f"{shared_folder(spark)}/tests/{uuid.uuid4().hex[:10]}", f"p_{uuid.uuid4().hex[:10]}").ensure_tables()
+    sync_pending(land_page_files(spark.createDataFrame(runs, RUNS), str(root)), store)
+    assert sorted(r["payload_json"] for r in store.read("contacts_raw").collect()) == ['{"id": "1", "n": 2}', '{"id": "2", "n": 3}']

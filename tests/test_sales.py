@@ -71,3 +71,23 @@ def test_forecast_sums_are_exact(spark, folder):
 def test_stage_flow_counts_moves_once(spark, folder):
     found = sorted(sales.deal_stage_flow(spark, folder).collect(), key=lambda r: r["from_stage"] or "")
     assert [tuple(r) for r in found] == [(None, "Won", 1, 1, 24.0, 24.0), ("Open", "Won", 1, 1, 12.0, 12.0)]
+
+
+def test_pipeline_holds_each_day_what_was_stored_at_its_end(spark, folder):
+    found = {(r["day_utc"].day, r["stage"]): (r["deals"], r["amount"]) for r in sales.pipeline_by_day(spark, folder).collect()}
+    big = Decimal("12345678901234567890.123457")
+    assert found == {
+        (1, "Open"): (2, big + Decimal("0.1")), (1, None): (1, None), (1, "Won"): (1, None),
+        (2, "Open"): (1, Decimal("0.1")), (2, "Won"): (3, big),
+    }
+
+
+def test_accounts_hold_their_contacts_and_deals(spark):
+    b = LandingBuilder()
+    account = lambda i, key, name: {"id": i, "Account_Name": {"id": key, "name": name}, "Modified_Time": f"2024-01-01T0{i}:00:00Z"}
+    b.run(1, 1, "Contacts").page(1, "Contacts", 1, records=[account("1", "A", "Old"), account("2", "A", "Řeka"), account("3", None, "Nameless"), {"id": "4", "Account_Name": "text"}])
+    deals = [("D1", "1", 1.5), ("D2", "2", 2), ("D3", "3", 4), ("D4", "99", None), ("D5", None, 8)]
+    b.run(2, 1, "Deals").page(2, "Deals", 1, records=[{"id": i, "Contact_Name": {"id": c}, "Amount": a} for i, c, a in deals])
+    found = {r["account_id"]: tuple(r)[1:] for r in sales.account_overview(spark, b.land(spark)).collect()}
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+    assert found == {"A": ("Řeka", 2, 2, Decimal("3.5"), at(2)), None: (None, 2, 3, Decimal(12), at(3))}

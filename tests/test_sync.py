@@ -5,6 +5,7 @@ import pytest
 from landing_builder import LandingBuilder
 from pyspark.sql import functions as F
 
+from tidemark.jobs import sync as jobs
 from tidemark.sinks.scratch import shared_folder
 from tidemark.plans.replay import Replay
 from tidemark.plans.sync import BatchRejected, SyncStopped, sync_entity, sync_pending
@@ -177,3 +178,34 @@ def test_owner_mapping_view(spark):
     sync_pending(b.build(spark), store)
     found = sorted((r["owner_id"], r["owner_name"], r["email"]) for r in store.read("vw_owner_mapping").collect())
     assert found == [("10", "Kept", None), ("7", "Seven", "s@x"), ("7", "Seven", "s@x"), ("8", "Eight", None), ("9", "Nobody's", None)]
+
+
+def test_backfill_writes_the_first_batches_and_their_marks(spark, monkeypatch):
+    b = LandingBuilder()
+    changed = lambda i, hour: {"id": i, "Modified_Time": f"2024-01-01T{hour:02}:00:00Z"}
+    # Job 1's deals fail and job 2's break a limit, so deals begin with job 3; contacts begin with job 1.
+    b.run(1, 1, "Contacts", hours=0).page(1, "Contacts", 1, records=[changed("1", 1)])
+    b.run(2, 1, "Deals", hours=1).page(2, "Deals", 1, status=500, error="internal error")
+    b.run(3, 2, "Contacts", hours=24).page(3, "Contacts", 1, records=[changed("2", 2)])
+    b.run(4, 2, "Deals", hours=25).page(4, "Deals", 1, records=[changed("D" * 101, 3)])
+    b.run(5, 3, "Contacts", hours=48).page(5, "Contacts", 1, records=[changed("3", 4)])
+    b.run(6, 3, "Deals", hours=49).page(6, "Deals", 1, records=[changed("D1", 5)])
+    stores = []
+    monkeypatch.setattr(jobs, "new_store", lambda *args: stores.append(_store(spark)) or stores[-1])
+    found = _rows(jobs.full_backfill(spark, b.land(spark)), "module", "record_id")
+    assert found == [("Contacts", "1"), ("Deals", "D1")]
+    marks = _rows(stores[0].read("sync_state"), "entity_name", "last_modified_time_utc")
+    assert marks == [("contacts", dt.datetime(2024, 1, 1, 1)), ("deals", dt.datetime(2024, 1, 1, 5))]
+
+
+def test_reading_moves_no_payload_while_few_rows_are_replaced(spark):
+    lnd, store = _landing(spark), _store(spark)
+    for last in (3, 7):
+        sync_pending(lnd.runs_up_to(last), store)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        plan = store.read("contacts_raw")._jdf.queryExecution().sparkPlan().toString()
+        planned = store.read("contacts_raw")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in planned

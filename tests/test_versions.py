@@ -104,3 +104,17 @@ def test_late_lines_per_owner(spark):
     found = [tuple(r) for r in landing.lag_sla_breaches(spark, b.land(spark)).collect()]
     day = 86400.0
     assert sorted(found, key=lambda r: r[-1]) == [(1, "7", "Contacts", 3 * day, 2, 4 * day, 1), (1, None, "Contacts", 3 * day, 1, 2 * day, 2)]
+
+
+def test_changes_that_no_written_batch_delivered(spark):
+    b = LandingBuilder()
+    at = lambda i, hours: {"id": i, "Modified_Time": _time(hours)}
+    b.run(1, 1, "Contacts").page(1, "Contacts", 1, records=[at("1", 1), at("2", 5), {"id": "3"}, {"id": "6"}])
+    # The second run breaks off after its first page; the third delivers one of its changes again.
+    b.run(2, 2, "Contacts", hours=24).page(2, "Contacts", 1, more=True, records=[at("1", 2), at("2", 4), at("3", 3), at("4", 1), {"id": "5"}, at("7", 9)])
+    b.run(3, 3, "Contacts", hours=48).page(3, "Contacts", 1, records=[at("7", 9)])
+    found = {r["record_id"]: (r["stored"], r["newest_landed"], r["newest_written"], r["run_id"]) for r in versions.unstored_changes(spark, b.land(spark)).collect()}
+    hour = lambda n: T0 + n * HOUR
+    assert found == {
+        "1": (True, hour(2), hour(1), 2), "3": (True, hour(3), None, 2), "4": (False, hour(1), None, 2), "5": (False, None, None, 2),
+    }
