@@ -48,3 +48,9 @@ def test_finds_links_and_groups(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert mark_similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_of_different_lengths_never_link(spark):
+    rows = [(1, [1.0, 2.0], 1, "x"), (2, [1.0, 2.0, 0.0], 1, "x"), (3, [2.0, 4.0], 1, "x")]
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in mark_similar_vectors(spark.createDataFrame(rows, SCHEMA), 0.98).collect()}
+    assert found == {1: (1, 1), 2: (0, 2), 3: (1, 1)}

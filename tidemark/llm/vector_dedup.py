@@ -129,7 +129,8 @@ def mark_similar_vectors(table: DataFrame, cosine: float = 0.98) -> DataFrame:
     Vectors (`embedding`) link when their labels are equal and not null and their cosine, in
     double precision, is at least `cosine`. `n_links` counts the other rows linked directly,
     `component_id` is the smallest vec_id reachable, and `kept` marks the row that has it. A row
-    without a label or a usable direction links with nothing and stays. Equal vectors of one
+    without a label or a usable direction links with nothing and stays, and vectors of different
+    lengths don't link. Equal vectors of one
     label link, also in repeated rows; of rows that share the smallest vec_id one is kept. Input
     columns named like the added ones are replaced.
     """
@@ -141,7 +142,11 @@ def mark_similar_vectors(table: DataFrame, cosine: float = 0.98) -> DataFrame:
     distinct = valid.groupBy("label", F.size("vector").alias("dimensions"), "vector").agg(F.count("*").alias("copies"), first)
     distinct = stored(distinct.withColumn("node", F.col("first.uid")), "distinct-vectors")
 
-    found = stored(links(distinct.select("node", "label", "vector", "copies"), cosine), "vector-links")
+    # Vectors of different lengths never meet: the length is part of their label. Zeros even them out for the pivots.
+    longest = distinct.agg(F.max("dimensions")).first()[0] or 0
+    even = F.concat("vector", F.array_repeat(F.lit(0.0), longest - F.col("dimensions"))).alias("vector")
+    group = F.concat_ws(":", "dimensions", "label").alias("label")
+    found = stored(links(distinct.select("node", group, even, "copies"), cosine), "vector-links")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("others"))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     joined = distinct.join(counts, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
