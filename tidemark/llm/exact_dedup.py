@@ -15,12 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import numbered, unpacked
+from tidemark.llm.rows import numbered, unpacked, with_group_facts
 from tidemark.sinks.scratch import stored
 
 #: Two primes just below 2^61. Neither is of the form 2^k - 1, where shifts by bytes would cycle.
 PRIMES = (2**61 - 31, 2**61 - 45)
 CHUNK_BYTES = 1 << 20
+#: Rows compared with one copy of their representative; larger groups get more copies of it.
+MEMBERS = 1000
 
 
 def _chunks(data: Column, chunk_bytes: int) -> Column:
@@ -72,11 +74,14 @@ def fingerprints(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: tuple[
 
 
 def _differing(rows: DataFrame, pairs: DataFrame, chunk_bytes: int) -> DataFrame:
-    """`uid` of the pairs (`uid`, `head`) whose texts differ in some chunk."""
+    """The pairs (`uid`, `head`, with `n` rows in the group) whose texts differ in some chunk."""
     parts = lambda key: F.inline(F.transform(_chunks(F.col("data"), chunk_bytes), lambda c: F.struct(c["part"].alias("part"), c["bytes"].alias(key))))
-    members = rows.join(pairs, "uid").select("uid", "head", parts("own"))
-    heads = rows.join(pairs.select(F.col("head").alias("uid")).distinct(), "uid").select(F.col("uid").alias("head"), parts("other"))
-    return members.join(heads, ["head", "part"], "left").where(~F.col("own").eqNullSafe(F.col("other"))).select("uid").distinct()
+    shares = F.ceil(F.col("n") / MEMBERS)
+    members = rows.join(pairs, "uid").select("uid", "head", F.pmod(F.xxhash64("uid"), shares).alias("share"), parts("own"))
+    copies = pairs.select(F.col("head").alias("uid"), "n").distinct().select("uid", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    heads = rows.join(copies, "uid").select(F.col("uid").alias("head"), "share", parts("other"))
+    compared = members.join(heads, ["head", "share", "part"], "left")
+    return compared.where(~F.col("own").eqNullSafe(F.col("other"))).select("uid", "head").distinct()
 
 
 def duplicate_groups(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: tuple[int, int] = PRIMES) -> DataFrame:
@@ -89,21 +94,21 @@ def duplicate_groups(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: tu
     settled: list[DataFrame] = []
     while True:
         key = ["n_bytes", "h1", "h2"]
-        heads = open_rows.groupBy(*key).agg(F.max(F.struct("doc_id", "uid")).alias("best"), F.count("*").alias("n"))
-        linked = open_rows.join(heads, key).select("uid", "doc_id", *key, F.col("best.uid").alias("head"), "n")
-        linked = stored(linked, "linked")
-        others = linked.where((F.col("n") > 1) & (F.col("uid") != F.col("head"))).select("uid", "head")
-        wrong = stored(_differing(rows, others, chunk_bytes), "differing")
-        settled.append(linked.join(wrong, "uid", "left_anti").select("uid", "doc_id", "head"))
+        heads = stored(open_rows.groupBy(*key).agg(F.max(F.struct("doc_id", "uid")).alias("best"), F.count("*").alias("n")), "heads")
+        linked = with_group_facts(open_rows, heads, key, "n")
+        linked = stored(linked.select("uid", F.col("best.uid").alias("head"), F.col("best.doc_id").alias("keep_id"), "n"), "linked")
+        wrong = stored(_differing(rows, linked.where("uid != head").select("uid", "head", "n"), chunk_bytes), "differing")
         if wrong.isEmpty():
+            settled.append(linked)
             break
         # Different texts with one fingerprint: the next pass compares them among themselves.
-        open_rows = stored(open_rows.join(wrong, "uid"), "collided")
+        left = linked.join(wrong, "uid", "left_anti").join(wrong.groupBy("head").agg(F.count("*").alias("gone")), "head", "left")
+        settled.append(left.withColumn("n", F.col("n") - F.coalesce("gone", F.lit(0))).drop("gone"))
+        open_rows = stored(open_rows.join(wrong.select("uid"), "uid"), "collided")
     every = settled[0]
     for more in settled[1:]:
         every = every.unionByName(more)
-    groups = every.groupBy("head").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
-    return every.join(groups, "head").select("uid", F.col("head").alias("keep_uid"), "keep_id", "group_size")
+    return every.select("uid", F.col("head").alias("keep_uid"), "keep_id", F.col("n").alias("group_size"))
 
 
 def mark_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: tuple[int, int] = PRIMES) -> DataFrame:
