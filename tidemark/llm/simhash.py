@@ -5,15 +5,15 @@ index sorts them so, cuts the order into blocks, and puts over each block a tree
 hold the bits on which everything below agrees and no node above has settled. A search adds up
 the differences node by node and leaves a whole group as soon as they exceed the distance.
 
-Spark deals out pairs of blocks. The leading bits of a block are its topmost node, so only
-blocks whose leading bits are within the distance ever meet. Each pair of blocks reports a
-spanning forest of the links it finds, never all pairs of a dense group.
+Of four equal parts of two fingerprints that differ in three bits, one part is equal. So there is
+an index for each part, over fingerprints turned until that part leads, and only blocks with
+equal leading bits meet. Every fingerprint is sent a fixed number of times. Each pair of blocks
+reports a spanning forest of the links it finds, never all pairs of a dense group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 from math import ceil, log2
 
 import numpy as np
@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import merge_labels
-from tidemark.llm.rows import numbered, unpacked
+from tidemark.llm.rows import numbered, unpacked, with_group_facts
 from tidemark.operators.components import connected_components
 from tidemark.sinks.scratch import stored
 
 #: Fingerprints in one block of the index, and children of one node.
-BLOCK_ROWS = 1 << 14
+BLOCK_ROWS = 1 << 12
 FAN_OUT = 8
 #: Queries that walk the index together, and shingles hashed together: they bound a task's memory.
 QUERY_ROWS = 1 << 10
@@ -76,6 +76,11 @@ def _gray_rank(value: Column) -> Column:
     return value.bitwiseXOR(F.lit(-(2**63)))
 
 
+def _turned(value: Column, bits: int) -> Column:
+    """A 64-bit value turned to the left."""
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+
+
 def _tree(leaves: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Levels from the top down, each the masks and patterns of its nodes; the last are the leaves."""
     ones, zeros = leaves, ~leaves
@@ -126,15 +131,15 @@ def _links(left: np.ndarray, right: np.ndarray, distance: int) -> tuple[np.ndarr
 def linked_fingerprints(distinct: DataFrame, distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links `a`, `b` that connect all distinct fingerprints `fp` at most `distance` bits apart."""
     rows = distinct.count()
-    bits = min(max(ceil(log2(max(rows, 1) / block_rows)), 1), 24)
-    flips = [sum(1 << b for b in set_bits) for n in range(distance + 1) for set_bits in combinations(range(bits), n)]
+    width = 64 // (distance + 1)
+    bits = min(max(ceil(log2(max(rows, 1) / block_rows)), 1), width, 24)
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Cut a sorted run into blocks that share their leading bits."""
+        """Cut a sorted run into blocks of one index that share their leading bits."""
         number = 0
         for batch in batches:
             values = batch["fp"].to_numpy().view(np.uint64)
-            lead = (values >> np.uint64(64 - bits)).astype(np.int64)
+            lead = (values >> np.uint64(64 - bits)).astype(np.int64) | batch["turn"].to_numpy(np.int64) << 32
             cuts = np.flatnonzero(np.diff(lead)) + 1
             out = []
             for lo, hi in zip([0, *cuts], [*cuts, len(values)]):
@@ -143,21 +148,23 @@ def linked_fingerprints(distinct: DataFrame, distance: int, block_rows: int = BL
                     number += 1
             yield pd.DataFrame(out, columns=["lead", "block", "fps"])
 
-    ordered = distinct.repartitionByRange(max(1, ceil(rows / block_rows)), _gray_rank(F.col("fp"))).sortWithinPartitions(_gray_rank(F.col("fp")))
+    turned = distinct.select(F.posexplode(F.array(*[_turned(F.col("fp"), n * width) for n in range(distance + 1)])).alias("turn", "fp"))
+    order = ["turn", _gray_rank(F.col("fp"))]
+    ordered = turned.repartitionByRange(max(1, ceil(rows / block_rows)), *order).sortWithinPartitions(*order)
     made = stored(ordered.withColumn("task", F.spark_partition_id()).mapInPandas(blocks, "lead long, block long, fps binary"), "gray-blocks")
 
-    near = F.explode(F.array(*[F.lit(f).cast("long") for f in flips]))
-    left = made.select(F.col("lead").alias("own"), F.col("block").alias("left_block"), F.col("fps").alias("left_fps"), near.alias("flip"))
-    left = left.select("*", F.col("own").bitwiseXOR(F.col("flip")).alias("lead")).where("lead >= own")
-    pairs = left.join(made, "lead").where("lead != own or block >= left_block").select("left_fps", "fps", "left_block", "block")
+    left = made.select("lead", F.col("block").alias("left_block"), F.col("fps").alias("left_fps"))
+    pairs = left.join(made, "lead").where("block >= left_block")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for a, b in zip(batch["left_fps"], batch["fps"]):
+            for lead, a, b in zip(batch["lead"], batch["left_fps"], batch["fps"]):
+                back = np.uint64((lead >> 32) * width)
                 found = _links(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), distance)
-                yield pd.DataFrame({"a": found[0].view(np.int64), "b": found[1].view(np.int64)})
+                a, b = (x >> back | x << np.uint64(64) - back if back else x for x in found)
+                yield pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return pairs.repartition("left_block", "block").select("left_fps", "fps").mapInPandas(search, "a long, b long")
+    return pairs.repartition("left_block", "block").select("lead", "left_fps", "fps").mapInPandas(search, "a long, b long")
 
 
 def similar_groups(rows: DataFrame, distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -168,12 +175,14 @@ def similar_groups(rows: DataFrame, distance: int, block_rows: int = BLOCK_ROWS)
     the row that carries it (the smallest uid among several).
     """
     least = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "uid")).alias("least")
-    distinct = stored(rows.groupBy("fp").agg(least), "distinct-fingerprints")
+    distinct = stored(rows.groupBy("fp").agg(least, F.count("*").alias("copies")), "distinct-fingerprints")
     groups = connected_components(linked_fingerprints(distinct.select("fp"), distance, block_rows))
     rooted = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    heads = rooted.groupBy("root").agg(F.min("least").alias("first"))
-    named = stored(rooted.join(heads, "root").select("fp", F.col("first.doc_id").alias("component_id"), F.col("first.uid").alias("head")), "named-fingerprints")
-    return rows.join(named, "fp")
+    rooted = stored(rooted, "rooted-fingerprints")
+    heads = stored(rooted.groupBy("root").agg(F.min("least").alias("first"), F.count("*").alias("prints")), "group-heads")
+    named = with_group_facts(rooted, heads, ["root"], "prints")
+    named = stored(named.select("fp", "copies", F.col("first.doc_id").alias("component_id"), F.col("first.uid").alias("head")), "named-fingerprints")
+    return with_group_facts(rows, named, ["fp"], "copies").drop("copies")
 
 
 def _grouped(base: DataFrame, words_per_shingle: int, distance: int) -> DataFrame:
