@@ -2,13 +2,16 @@
 
 Reference vectors, the pivots, describe every vector by the order of the nearest ones. Vectors
 with nearly the same direction see nearly the same pivots close by. An inverted list for each
-pivot holds the vectors that have it among their nearest, and two vectors are compared only if
-they share enough pivots there. The exact cosine then decides.
+pair of pivots holds the vectors that have both among their very nearest. Vectors that meet in a
+list count the pivots they share, and only those that share enough get their exact cosine
+computed. The number of pivots grows with the table, so that the lists stay short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -16,19 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import merge_labels
-from tidemark.llm.rows import numbered, unpacked
+from tidemark.llm.rows import numbered, unpacked, with_group_facts
 from tidemark.operators.components import connected_components
 from tidemark.sinks.scratch import stored
 
-#: Vectors from which pivots are chosen, at most so many pivots, and their greatest cosine with each other.
-PIVOT_SAMPLE = 4096
-PIVOTS = 512
+#: The number of pivots is the square root of the number of vectors, within these bounds.
+PIVOTS = (64, 2048)
+#: Vectors looked at for each pivot, and the pivots' greatest cosine with each other.
+SAMPLE = 8
 PIVOT_COSINE = 0.8
 #: How many of the nearest pivots describe a vector, and how many of them two vectors must share.
 NEAREST = 12
-SHARED = 3
-#: Vectors of a list that one task compares with as many others.
-BLOCK_ROWS = 1024
+SHARED = 5
+#: How many of the nearest pivots form the pairs that name a vector's lists.
+LEADING = 5
+#: Vectors of one list that a task compares with as many others, and entries of short lists that share a task.
+BLOCK_ROWS = 2048
+TASK_ROWS = 8192
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -45,24 +52,43 @@ def usable(vector: Column) -> Column:
 
 def choose_pivots(vectors: DataFrame) -> np.ndarray:
     """Unit vectors far from each other, from a sample that depends on the vectors alone."""
-    sample = vectors.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(PIVOT_SAMPLE).toPandas()
-    pivots: list[np.ndarray] = []
-    for vector in _unit(sample["vector"]) if len(sample) else []:
-        if len(pivots) < PIVOTS and (not pivots or (np.array(pivots) @ vector).max() < PIVOT_COSINE):
-            pivots.append(vector)
-    return np.array(pivots)
-
-
-def _compare(left: dict, right: dict, pivot: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs that this list answers for: similar ones whose first shared pivot it is."""
-    incidence = []
-    for block in (left, right):
-        bits = np.zeros((len(block["near"]), PIVOTS), dtype=np.float32)
-        np.put_along_axis(bits, block["near"].astype(np.int64), 1, axis=1)
-        incidence.append(bits)
-    a, b = incidence
-    candidate = (a @ b.T >= min(SHARED, left["near"].shape[1])) & (a[:, :pivot] @ b[:, :pivot].T == 0)
-    return np.nonzero(candidate & (left["unit"] @ right["unit"].T >= cosine))
+    wanted = min(max(isqrt(vectors.count()), PIVOTS[0]), PIVOTS[1])
+    sample = vectors.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(SAMPLE * wanted).toPandas()
+    if not len(sample):
+        return np.zeros((0, 0))
+    units = _unit(sample["vector"])
+    pivots, n = np.zeros((wanted, units.shape[1])), 0
+    for unit in units:
+        if n < wanted and (not n or (pivots[:n] @ unit).max() < PIVOT_COSINE):
+            pivots[n] = unit
+            n += 1
+    return pivots[:n]
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pivots of each row of `a` the same row of `b` has too."""
+    return (a[:, :, None] == b[:, None, :]).any(axis=2)
+
+
+def _similar(rows: pd.DataFrame, near: np.ndarray, unit: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of similar pairs among rows sorted by list, each pair in the first list that both are in."""
+    lists = rows[["label", "p", "q", "i", "j"]]
+    size = lists.groupby(list(lists), sort=False)["p"].transform("size").to_numpy()
+    first = np.r_[True, (lists.to_numpy()[1:] != lists.to_numpy()[:-1]).any(axis=1)]
+    end = np.maximum.accumulate(np.where(first, np.arange(len(rows)), 0)) + size
+    p, q, own = (rows[c].to_numpy() for c in ("p", "q", "own"))
+    across = rows["i"].to_numpy() != rows["j"].to_numpy()
+    leading = near[:, :LEADING]
+    row = np.arange(len(rows))
+    for step in range(1, int(size.max())):
+        row = row[row + step < end[row]]
+        a = row[(own[row] != own[row + step]) == across[row]]
+        before = _common(leading[a], leading[a + step]) & (leading[a] < q[a][:, None])
+        a = a[before.sum(axis=1) == (p[a] < q[a])]
+        a = a[_common(near[a], near[a + step]).sum(axis=1) >= min(SHARED, near.shape[1])]
+        a = a[np.einsum("ij,ij->i", unit[a], unit[a + step]) >= cosine]
+        if len(a):
+            yield a, a + step
 
 
 def links(vectors: DataFrame, cosine: float) -> DataFrame:
@@ -73,54 +99,48 @@ def links(vectors: DataFrame, cosine: float) -> DataFrame:
     """
     pivots = choose_pivots(vectors)
     width = min(NEAREST, len(pivots))
+    pairs = list(combinations(range(min(LEADING, width)), 2)) or [(0, 0)]
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 unit = _unit(batch["vector"])
                 near = np.argsort(-(unit @ pivots.T), axis=1, kind="stable")[:, :width].astype(np.int16)
+                leading = np.sort(near[:, :LEADING], axis=1).astype(np.int64)
+                lists = np.stack([leading[:, a] << 32 | leading[:, b] for a, b in pairs], axis=1)
                 yield pd.DataFrame({
                     "node": batch["node"], "label": batch["label"], "copies": batch["copies"],
-                    "near": [x.tobytes() for x in near], "pivots": near.tolist(), "unit": [x.tobytes() for x in unit],
+                    "near": [x.tobytes() for x in near], "lists": lists.tolist(), "unit": [x.tobytes() for x in unit],
                 })
 
-    described = vectors.mapInPandas(describe, "node long, label string, copies long, near binary, pivots array<int>, unit binary")
+    described = vectors.mapInPandas(describe, "node long, label string, copies long, near binary, lists array<long>, unit binary")
     described = stored(described, "pivot-permutations")
-    lists = described.select("label", F.explode("pivots").alias("pivot")).groupBy("label", "pivot").count()
-    parts = stored(lists.select("label", "pivot", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("parts")), "pivot-lists")
-    entries = described.select("*", F.explode("pivots").alias("pivot")).drop("pivots").join(parts, ["label", "pivot"])
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    lists = described.select("label", F.explode("lists").alias("list")).groupBy("label", "list").agg(F.count("*").alias("n")).where("n > 1")
+    lists = stored(lists.select("label", "list", "n", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("parts")), "pivot-lists")
+    tasks = (lists.agg(F.sum("n")).first()[0] or 0) // TASK_ROWS + 1
+    entries = described.select("*", F.explode("lists").alias("list")).drop("lists").join(lists, ["label", "list"])
     # A long list is cut into parts, and each part meets itself and every later one in a task of its own.
-    partner = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("partner")
-    dealt = entries.withColumn("own", own).select("*", partner)
-    dealt = dealt.select("label", "pivot", F.least("own", "partner").alias("i"), F.greatest("own", "partner").alias("j"), "own", "node", "copies", "near", "unit")
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("own")
+    dealt = entries.select("*", own, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("partner"))
+    dealt = dealt.select("*", F.least("own", "partner").alias("i"), F.greatest("own", "partner").alias("j"))
+    task = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("label", "list"), F.lit(tasks))).otherwise(F.xxhash64("label", "list", "i", "j"))
+    p, q = F.shiftright("list", 32).cast("int").alias("p"), F.col("list").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("q")
+    dealt = dealt.select(task.alias("task"), "label", p, q, "i", "j", "own", "node", "copies", "near", "unit")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        i, j, pivot = int(rows["i"].iloc[0]), int(rows["j"].iloc[0]), int(rows["pivot"].iloc[0])
-        rows = rows.sort_values("node")
-        blocks = []
-        for part in (i, j):
-            held = rows[rows["own"] == part]
-            shape = (len(held), -1) if len(held) else (0, width)
-            near = np.frombuffer(b"".join(held["near"]), np.int16).reshape(shape)
-            unit = np.frombuffer(b"".join(held["unit"]), np.float64).reshape((len(held), -1) if len(held) else (0, pivots.shape[1]))
-            blocks.append({"near": near, "unit": unit, "node": held["node"].to_numpy(), "copies": held["copies"].to_numpy()})
-        left, right = blocks
-        a, b = _compare(left, right, pivot, cosine)
-        if i == j:
-            a, b = a[a < b], b[a < b]
-        b = b + len(left["node"])
-        node, copies = (np.concatenate([left[k], right[k]]) for k in ("node", "copies"))
-        n = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-        label = np.arange(len(node))
-        if i == j:
-            merge_labels(label, np.arange(len(left["node"])), np.arange(len(left["node"])) + len(left["node"]))
-        merge_labels(label, a, b)
+        rows = rows.sort_values(["label", "p", "q", "i", "j", "node"])
+        near = np.frombuffer(b"".join(rows["near"]), np.int16).reshape(len(rows), -1)
+        unit = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), -1)
+        node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        n, label = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
+        for a, b in _similar(rows, near, unit, cosine):
+            n[a] += copies[b]
+            n[b] += copies[a]
+            merge_labels(label, a, b)
         linked = np.flatnonzero(n)
-        found = pd.DataFrame({"node": node[linked], "n_links": n[linked].astype(np.int64), "other": node[label[linked]]})
-        return found
+        return pd.DataFrame({"node": node[linked], "n_links": n[linked], "other": node[label[linked]]})
 
-    return dealt.groupBy("label", "pivot", "i", "j").applyInPandas(compare, "node long, n_links long, other long")
+    return dealt.groupBy("task").applyInPandas(compare, "node long, n_links long, other long")
 
 
 def mark_similar_vectors(table: DataFrame, cosine: float = 0.98) -> DataFrame:
@@ -150,13 +170,14 @@ def mark_similar_vectors(table: DataFrame, cosine: float = 0.98) -> DataFrame:
     counts = found.groupBy("node").agg(F.sum("n_links").alias("others"))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     joined = distinct.join(counts, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    heads = joined.groupBy("root").agg(F.min("first").alias("head"))
+    joined = stored(joined, "rooted-vectors")
+    heads = stored(joined.groupBy("root").agg(F.min("first").alias("head"), F.count("*").alias("vectors")), "group-heads")
     total = (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    named = stored(joined.join(heads, "root").select("label", "vector", total, "head"), "named-vectors")
-    groups = rows.join(named, ["label", "vector"], "left").select("uid", "n_links", "head")
+    named = stored(with_group_facts(joined, heads, ["root"], "vectors").select("label", "vector", "copies", total, "head"), "named-vectors")
+    groups = with_group_facts(valid, named, ["label", "vector"], "copies").select("uid", "n_links", "head")
     alone = F.col("head").isNull()
     return unpacked(
-        base.join(groups, "uid"),
+        base.join(groups, "uid", "left"),
         n_links=F.coalesce("n_links", F.lit(0)).cast("long"),
         component_id=F.when(alone, F.col("doc.vec_id")).otherwise(F.col("head.vec_id")),
         kept=alone | (F.col("uid") == F.col("head.uid")),
