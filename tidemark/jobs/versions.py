@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.fields import comparable_fields, shown
 from tidemark.functions.timestamps import minus_minutes
 from tidemark.jobs.common import LOOKBACK_MINUTES, new_store, replay
 from tidemark.operators.intervals import blocks_of_number, blocks_of_span, stretches
@@ -20,6 +21,18 @@ def _writes(r: Replay, module: str, *columns: str) -> DataFrame:
     return r.written_lines(module).groupBy("record_id", "run_id").agg(last).select("record_id", "run_id", "w.*")
 
 
+def _begun_versions(r: Replay, module: str, *columns: str) -> DataFrame:
+    """The writes that changed a key's stored text, found by the texts' checksums."""
+    before = F.lag("text_sha256").over(Window.partitionBy("record_id").orderBy("run_id"))
+    return _writes(r, module, "text_sha256", *columns).withColumn("before", before).where("NOT text_sha256 <=> before")
+
+
+def _with_payload(r: Replay, lines: DataFrame) -> DataFrame:
+    """Lines with their text. A page landed twice repeats its lines; any copy of a line has its text."""
+    texts = r.landing.records.join(lines.select("seq"), "seq", "left_semi").groupBy("seq").agg(F.first("payload").alias("payload_json"))
+    return lines.join(texts, "seq")
+
+
 def record_history(spark: SparkSession, path: str) -> DataFrame:
     """Every stored version of each contact and deal with the period in which it was current, as a table.
 
@@ -30,18 +43,40 @@ def record_history(spark: SparkSession, path: str) -> DataFrame:
     store = new_store(spark, "record_history")
     for e in (CONTACTS, DEALS):
         order = Window.partitionBy("record_id").orderBy("run_id")
-        writes = _writes(r, e.module, "text_sha256", "owner_id", "owner_name", "created_time_utc", "modified_time_utc", "last_synced_at_utc")
-        begun = writes.withColumn("before", F.lag("text_sha256").over(order)).where("NOT text_sha256 <=> before")
+        begun = _begun_versions(r, e.module, "owner_id", "owner_name", "created_time_utc", "modified_time_utc", "last_synced_at_utc")
         begun = begun.withColumn("valid_to_utc", F.lead("last_synced_at_utc").over(order))
-        # A page landed twice repeats its lines; any copy of a line has its text.
-        texts = r.landing.records.join(begun.select("seq"), "seq", "left_semi").groupBy("seq").agg(F.first("payload").alias("payload_json"))
-        versions = begun.join(texts, "seq").select(F.lit(e.module).alias("module"), "*", F.col("last_synced_at_utc").alias("valid_from_utc"))
+        versions = _with_payload(r, begun).select(F.lit(e.module).alias("module"), "*", F.col("last_synced_at_utc").alias("valid_from_utc"))
         first = r.written_runs(e.module).agg(F.min("run_id")).first()[0]
         if first is not None:
             store.write(HISTORY, versions, first)
     return store.read(HISTORY)
 
 
+def field_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Each field that differs between a stored contact or deal and what was stored before it: an audit trail.
+
+    Only lines whose text changed are parsed. Values are compared as JSON values, so other spacing,
+    escapes, field order or forms of a number are no change.
+    """
+    r = replay(spark, path, parse_once=True, extra={"text_sha256": F.sha2("payload", 256)})
+    versions = None
+    for module in RECORD_MODULES:
+        rows = _with_payload(r, _begun_versions(r, module)).select(
+            F.lit(module).alias("module"), "record_id", "run_id", comparable_fields(F.col("payload_json")).alias("new")
+        )
+        versions = rows if versions is None else versions.unionByName(rows)
+    old = F.lag("new").over(Window.partitionBy("module", "record_id").orderBy("run_id"))
+    both = versions.withColumn("old", old).where("old IS NOT NULL")
+    names = F.array_union(F.map_keys("old"), F.map_keys("new"))
+    value = lambda side, name: F.try_element_at(F.col(side), name).alias(f"{side}_field")
+    fields = both.select("module", "record_id", "run_id", F.inline(F.transform(names, lambda n: F.struct(n.alias("field"), value("old", n), value("new", n)))))
+    change = F.when(F.col("old_field").isNull(), "added").when(F.col("new_field").isNull(), "removed").otherwise("changed")
+    return fields.where("NOT old_field <=> new_field").select(
+        "module", "record_id", "run_id", "field", change.alias("change"),
+        shown(F.col("old_field")).alias("old_value"), shown(F.col("new_field")).alias("new_value"),
+    )
+
+
 def missing_from_full_read(spark: SparkSession, path: str) -> DataFrame:
     """Stored contacts and deals that neither the module's latest full read nor any later batch returned.
 
