@@ -41,14 +41,14 @@ def plain_model(texts, order):
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
-@pytest.mark.parametrize("hot_share", [10_000, 2])
-def test_scores_equal_a_plain_model(spark, odd_documents, monkeypatch, hot_share, order):
-    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 100)
-    monkeypatch.setattr(language_model, "HOT_SHARE", hot_share)
+@pytest.mark.parametrize("bucket_tokens", [100, 360, 1 << 21])  # nearly all words are frequent, half of them, none
+def test_scores_equal_a_plain_model(spark, odd_documents, monkeypatch, bucket_tokens, order):
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", bucket_tokens)
     trained = odd_documents.where("doc_id is null or doc_id % 3 > 0")
     chance, words = plain_model([r["text"] for r in trained.collect()], order)
     model = train(trained, order)
-    assert (model.tokens, model.vocabulary, bool(model.hot)) == (sum(words.values()), len(words), hot_share > 2)
+    assert (model.tokens, model.vocabulary) == (sum(words.values()), len(words))
+    assert all(any(paths) == (bucket_tokens < 1 << 21) for paths in model.spread_runs)
     names = [*words, "never-seen"]
     for u in (" ", "tide", "over"):
         assert math.isclose(sum(chance(*[u] * (order - 1), w) for w in names), 1, rel_tol=1e-9)

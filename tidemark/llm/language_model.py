@@ -3,8 +3,11 @@
 The model is counted in Spark over every training text. Words are 64-bit hashes, numbered in
 their order. Runs of two words up to the model's order lie in files of sorted hashes, one file
 for each bucket of words before the last. So a run, what it follows and its shorter ends share a
-bucket, and one shuffle of the longest runs gives all counts. Workers memory-map those files, so
-a model larger than their memory costs page reads, not heap.
+bucket, and one shuffle of the longest runs gives their counts. Words that would crowd a bucket are
+marked as frequent: what follows one is spread by both words, and runs that end with two of them
+are spread by all their words, with one more shuffle for each shorter length. So no bucket grows
+with the corpus. Workers memory-map those files, so a model larger than their memory costs page
+reads, not heap.
 
     p(w | u v) = max(c(u v w) - D(c), 0) / c(u v) + back(u v) * p(w | v)
 
@@ -16,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -35,8 +38,10 @@ END = np.uint64(xxhash.xxh64_intdigest(b"\n"))
 #: Tokens that a task counts or scores at once, and tokens that one model file is planned for.
 BATCH_TOKENS = 1 << 21
 BUCKET_TOKENS = 1 << 21
-#: Words that fill a quarter of a file and make up more than one in so many tokens spread over all buckets; there are at most as many.
-HOT_SHARE = 10_000
+#: Set in the number of a word that alone fills a quarter of a file, and of what stands before a text.
+FREQUENT = np.uint64(1 << 63)
+#: Tables that a worker keeps mapped; systems allow some 65,000 maps.
+OPEN_TABLES = 1 << 14
 
 
 def _tokens(text: str | None) -> np.ndarray:
@@ -68,8 +73,14 @@ def _slot(key: np.ndarray, buckets: int) -> np.ndarray:
     return ((key >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _bucket(run: list[np.ndarray], hot: np.ndarray, buckets: int) -> np.ndarray:
-    return _slot(np.where(np.isin(run[-2], hot), _key(run[-2:]), _key(run[-2:-1])), buckets)
+def _both_frequent(run: list[np.ndarray]) -> np.ndarray:
+    """Whether the last two words are frequent."""
+    return run[-2] & run[-1] >= FREQUENT
+
+
+def _bucket(run: list[np.ndarray], buckets: int) -> np.ndarray:
+    spread = np.where(_both_frequent(run), _key(run), _key(run[-2:]))
+    return _slot(np.where(run[-2] >= FREQUENT, spread, _key(run[-2:-1])), buckets)
 
 
 def _groups(slots: np.ndarray, *within: np.ndarray) -> list[np.ndarray]:
@@ -176,6 +187,11 @@ class _Table:
         return found
 
 
+@lru_cache(maxsize=OPEN_TABLES)
+def _table(path: str) -> _Table:
+    return _Table(path)
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for _, held in _in_batches(batches):
         words, n = np.unique(np.concatenate(held), return_counts=True)
@@ -202,6 +218,7 @@ class Vocabulary:
     bounds: tuple[int, ...]  # the least word hash of each file
     starts: tuple[int, ...]  # the number of each file's first word
     size: int  # also the number of every unknown word; the next one stands before a text
+    often: float  # frequent words occur more often
 
 
 @dataclass(frozen=True)
@@ -212,9 +229,9 @@ class Model:
     words: Vocabulary
     befores: tuple[str, ...]  # for each file of words, how many different words come before each
     runs: tuple[str, ...]  # a table for each bucket: counts of runs
+    spread_runs: tuple[tuple[str, ...], ...]  # for each length below the order: runs that end with two frequent words, by their own hash
     contexts: tuple[str, ...]  # a table for each bucket: what follows a run, in all and by count
-    hot_contexts: tuple[str, ...]  # the same for runs that end with a hot word, by their own hash
-    hot: tuple[int, ...]
+    spread_contexts: tuple[str, ...]  # the same for runs that end with a frequent word, by their own hash
     discounts: tuple[tuple[float, ...], ...]  # of single words, pairs and so on
     pairs: int
     unknown: float  # p(w) of a word never seen
@@ -241,7 +258,7 @@ class _Words:
             at = np.minimum(np.searchsorted(keys, tokens[here]), len(keys) - 1)
             known = keys[at] == tokens[here]
             number[here[known]], n[here[known]] = self.words.starts[i] + at[known], counts[at[known]]
-        return number, n
+        return np.where(n > self.words.often, number | FREQUENT, number), n
 
 
 @lru_cache(maxsize=1)
@@ -261,7 +278,6 @@ def train(docs: DataFrame, order: int = 3) -> Model:
     counted = stored(texts.mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, vocabulary = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     buckets = tokens // BUCKET_TOKENS + 1
-    often = max(tokens / HOT_SHARE, BUCKET_TOKENS / 4)
     folder = scratch_folder(spark, "word-runs")
 
     def write_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -270,56 +286,65 @@ def train(docs: DataFrame, order: int = 3) -> Model:
             rows = pd.concat(held).sort_values("word")
             word, n = rows["word"].to_numpy(), rows["n"].to_numpy()
             path = write_arrays(f"{folder}-words", [word, n])
-            yield pd.DataFrame({"least": [int(word[0])], "size": [len(word)], "path": [path], "hot": [np.flatnonzero(n > often)]})
+            yield pd.DataFrame({"least": [int(word[0])], "size": [len(word)], "path": [path]})
 
     # A file holds about a million words, which a task sorts in memory.
     by_word = counted.repartitionByRange(vocabulary // (1 << 20) + 1, "word")
-    files = sorted(stored(by_word.mapInPandas(write_words, "least long, size long, path string, hot array<long>"), "word-files").collect())
+    files = sorted(stored(by_word.mapInPandas(write_words, "least long, size long, path string"), "word-files").collect())
     starts = np.cumsum([0, *(r["size"] for r in files)]).tolist()
-    words = Vocabulary(tuple(r["path"] for r in files), tuple(r["least"] for r in files), tuple(starts[:-1]), vocabulary)
-    hot = np.array([start + at for start, r in zip(starts, files) for at in r["hot"]], dtype=np.uint64)
+    words = Vocabulary(tuple(r["path"] for r in files), tuple(r["least"] for r in files), tuple(starts[:-1]), vocabulary, BUCKET_TOKENS / 4)
 
     def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, held in _in_batches(batches):
             distinct, where = np.unique(np.concatenate(held).view(np.int64), return_inverse=True)
-            run = _runs(_words(words).find(distinct)[0][where], [len(x) for x in held], order, vocabulary + 1)
+            run = _runs(_words(words).find(distinct)[0][where], [len(x) for x in held], order, vocabulary + 1 | int(FREQUENT))
             _, at, n = np.unique(_key(run), return_index=True, return_counts=True)
             run = [word[at] for word in run]
-            bucket = _bucket(run, hot, buckets)
+            bucket = _bucket(run, buckets)
             rows = [(int(bucket[own[0]]), len(own), _packed([*(word[own] for word in run), n[own]])) for own in _groups(bucket, *run[:-1])]
             yield pd.DataFrame(rows, columns=["bucket", "size", "data"])
 
-    def merge_runs(parts: pd.DataFrame) -> pd.DataFrame:
+    def merge_runs(parts: pd.DataFrame, length: int) -> pd.DataFrame:
         """Write a bucket's files; return them with how often counts occur, and what other files need."""
-        *run, n = _unpacked(parts, order + 1)
-        runs, contexts, times, rows = [], [], [], []
-        while len(run) > 1:
+        *run, n = _unpacked(parts, length + 1)
+        runs, contexts, times, rows = [], [], np.zeros((order - 1, 4), np.int64), []
+
+        def send(kind: str, slots: np.ndarray, columns: list[np.ndarray]) -> None:
+            rows.extend((kind, int(slots[at[0]]), len(at), _packed([x[at] for x in columns]), None, None) for at in _groups(slots))
+
+        while len(run) > 1 and len(n):
             keys, at, where = np.unique(_key(run), return_index=True, return_inverse=True)
             n = np.bincount(where, n).astype(np.int64)
             run = [word[at] for word in run]
             runs.append((keys, n))
-            times.append(_times(n))
-            spread = np.isin(run[-2], hot)
+            times[len(run) - 2] = _times(n)
+            spread = run[-2] >= FREQUENT
             context = _key(run[:-1])
             for own, apart in ((~spread, False), (spread, True)):
                 if own.any():
                     c = n[own]
                     found = _totals(context[own], c, c == 1, c == 2, c > 2)
                     if apart:
-                        slot = _slot(found[0], buckets)
-                        rows += [("context", int(slot[at[0]]), len(at), _packed([x[at] for x in found]), None, None) for at in _groups(slot)]
+                        send("context", _slot(found[0], buckets), found)
                     else:
                         contexts.append(found)
             run, n = run[1:], np.ones(len(n))
-        word, befores = _totals(run[0], n)
-        file = np.searchsorted(starts, word, "right") - 1
-        rows += [("word", int(file[at[0]]), len(at), _packed([word[at], befores[at]]), None, None) for at in _groups(file)]
+            if len(run) > 1:
+                # Other buckets have longer runs with the same end.
+                apart = _both_frequent(run)
+                ends = [word[apart] for word in run]
+                keys, at, n = np.unique(_key(ends), return_index=True, return_counts=True)
+                send("run", _slot(keys, buckets), [*(word[at] for word in ends), n])
+                run, n = [word[~apart] for word in run], np.ones(len(apart) - len(ends[0]))
+        if len(run) == 1:
+            word, befores = _totals(run[0] & ~FREQUENT, n)
+            send("word", np.searchsorted(starts, word, "right") - 1, [word, befores])
         tables = [_write_table(folder, *map(np.concatenate, zip(*found))) if found else "" for found in (runs, contexts)]
-        rows.append(("bucket", int(parts["bucket"].iloc[0]), 0, None, tables, sum(reversed(times), [])))
+        rows.append(("bucket", int(parts["bucket"].iloc[0]), 0, None, tables, times.ravel()))
         return pd.DataFrame(rows, columns=["kind", "slot", "size", "data", "paths", "times"])
 
     def merge_rest(parts: pd.DataFrame) -> pd.DataFrame:
-        """Write how many words come before each word of a file, or the contexts of hot words."""
+        """Write how many words come before each word of a file, or the contexts that end with a frequent one."""
         kind, slot = parts["kind"].iloc[0], int(parts["slot"].iloc[0])
         if kind == "word":
             word, n = _unpacked(parts, 2)
@@ -331,24 +356,28 @@ def train(docs: DataFrame, order: int = 3) -> Model:
 
     parts = texts.mapInPandas(count_runs, "bucket long, size long, data binary")
     schema = "kind string, slot long, size long, data binary, paths array<string>, times array<long>"
-    merged = stored(parts.groupBy("bucket").applyInPandas(merge_runs, schema), "run-counts")
-    tables = {r["slot"]: r for r in merged.where("kind = 'bucket'").select("slot", "paths", "times").collect()}
-    rest = merged.where("kind != 'bucket'").select("kind", "slot", "size", "data").groupBy("kind", "slot")
+    merged, tables = [], []
+    for length in range(order, 1, -1):
+        merged.append(stored(parts.groupBy("bucket").applyInPandas(lambda parts: merge_runs(parts, length), schema), "run-counts"))
+        tables.append({r["slot"]: r for r in merged[-1].where("kind = 'bucket'").select("slot", "paths", "times").collect()})
+        parts = merged[-1].where("kind = 'run'").select(F.col("slot").alias("bucket"), "size", "data")
+    rest = reduce(DataFrame.unionAll, merged).where("kind in ('word', 'context')").select("kind", "slot", "size", "data").groupBy("kind", "slot")
     rest = stored(rest.applyInPandas(merge_rest, "kind string, slot long, path string, times array<long>"), "word-befores").collect()
     befores, apart = ({r["slot"]: r for r in rest if r["kind"] == kind} for kind in ("word", "context"))
 
     one, two, three, four, more, pairs = np.sum([r["times"] for r in befores.values()], axis=0).tolist() if befores else [0] * 6
-    times = np.sum([r["times"] for r in tables.values()], axis=0).reshape(-1, 4).tolist() if tables else [[0] * 4] * (order - 1)
+    times = np.sum([np.zeros(4 * order - 4, np.int64), *(r["times"] for found in tables for r in found.values())], axis=0).reshape(-1, 4).tolist()
     discounts = tuple(_discounts(*n) for n in ([one, two, three, four], *times))
     lost = sum(d * n for d, n in zip(discounts[0][1:], (one, two, more)))
+    paths = lambda found, kind: tuple(found[b]["paths"][kind] if b in found else "" for b in range(buckets))
     return Model(
         order=order,
         words=words,
         befores=tuple(befores[i]["path"] for i in range(len(files))),
-        runs=tuple(tables[b]["paths"][0] if b in tables else "" for b in range(buckets)),
-        contexts=tuple(tables[b]["paths"][1] if b in tables else "" for b in range(buckets)),
-        hot_contexts=tuple(apart[b]["path"] if b in apart else "" for b in range(buckets)),
-        hot=tuple(hot.tolist()),
+        runs=paths(tables[0], 0),
+        spread_runs=tuple(paths(found, 0) for found in reversed(tables[1:])),
+        contexts=paths(tables[0], 1),
+        spread_contexts=tuple(apart[b]["path"] if b in apart else "" for b in range(buckets)),
         discounts=discounts,
         pairs=pairs,
         unknown=lost / pairs / (vocabulary + 1) if pairs else 1.0,
@@ -360,9 +389,8 @@ class _Scorer:
     """A model as a worker sees it: memory-mapped sorted arrays."""
 
     def __init__(self, model: Model):
-        self.model, self.hot = model, np.array(model.hot, dtype=np.uint64)
+        self.model = model
         self.befores = [mapped(path).view(np.int64) for path in model.befores]
-        self.runs, self.contexts, self.hot_contexts = ([_Table(path) if path else None for path in paths] for paths in (model.runs, model.contexts, model.hot_contexts))
 
     def _alone(self, words: np.ndarray) -> np.ndarray:
         """p(w) of ascending word numbers."""
@@ -375,24 +403,32 @@ class _Scorer:
 
     def _chances(self, run: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
         """Each last word's chance after the words before it; `chance` is the one it has alone."""
-        chance, buckets = chance.copy(), len(self.runs)
-        spread = np.isin(run[-2], self.hot)
-        bucket = _bucket(run, self.hot, buckets)
+        chance, model, buckets = chance.copy(), self.model, len(self.model.runs)
+
+        def look_up(found: np.ndarray, paths: tuple[str, ...], keys: np.ndarray, which: np.ndarray) -> None:
+            """Fill in what tables sorted by their keys' own hashes hold."""
+            at = np.flatnonzero(which)
+            slots = _slot(keys[at], buckets)
+            for own in _groups(slots):
+                if path := paths[slots[own[0]]]:
+                    found[:, at[own]] = _table(path).find(keys[at[own]])
+
+        spread, both = run[-2] >= FREQUENT, _both_frequent(run)
+        bucket = _bucket(run, buckets)
         groups = _groups(bucket)
-        for length in range(2, self.model.order + 1):
+        for length in range(2, model.order + 1):
             keys, context = _key(run[-length:]), _key(run[-length:-1])
-            count, after = np.zeros(len(keys), np.int64), np.zeros((4, len(keys)), np.int64)
+            count, after = np.zeros((1, len(keys)), np.int64), np.zeros((4, len(keys)), np.int64)
+            elsewhere = both & (length < model.order)
             for own in groups:
-                if table := self.runs[bucket[own[0]]]:
-                    count[own] = table.find(keys[own])[0]
-                if table := self.contexts[bucket[own[0]]]:
-                    own = own[~spread[own]]
-                    after[:, own] = table.find(context[own])
-            apart = np.flatnonzero(spread)
-            slots = _slot(context[apart], buckets)
-            for own in _groups(slots):
-                if table := self.hot_contexts[slots[own[0]]]:
-                    after[:, apart[own]] = table.find(context[apart[own]])
+                if (path := model.runs[bucket[own[0]]]) and len(here := own[~elsewhere[own]]):
+                    count[:, here] = _table(path).find(keys[here])
+                if (path := model.contexts[bucket[own[0]]]) and len(here := own[~spread[own]]):
+                    after[:, here] = _table(path).find(context[here])
+            if length < model.order:
+                look_up(count, model.spread_runs[length - 2], keys, both)
+            look_up(after, model.spread_contexts, context, spread)
+            count = count[0]
             discounts = np.array(self.model.discounts[length - 1])
             left = np.maximum(count - discounts[np.minimum(count, 3)], 0) + discounts[1:] @ after[1:] * chance
             chance = np.where(after[0] > 0, left / np.maximum(after[0], 1), chance)
@@ -403,8 +439,8 @@ class _Scorer:
         starts = np.cumsum([0, *lengths[:-1]])
         distinct, where = np.unique(np.concatenate(held).view(np.int64), return_inverse=True)
         word, n = _words(self.model.words).find(distinct)
-        numbers, at = np.unique(word, return_inverse=True)
-        run = _runs(word[where], lengths, self.model.order, self.model.words.size + 1)
+        numbers, at = np.unique(word & ~FREQUENT, return_inverse=True)
+        run = _runs(word[where], lengths, self.model.order, self.model.words.size + 1 | int(FREQUENT))
         chance = self._chances(run, self._alone(numbers)[at][where])
         base = np.log10((n + 0.5) / (self.model.tokens + 0.5 * (self.model.vocabulary + 1)))
         return pd.DataFrame(
