@@ -104,3 +104,13 @@ def test_profiles_of_fields_and_times(spark, folder):
     assert fields["Contacts", "id"] == (6, 1.0) and fields["Contacts", "Owner"] == (3, 0.5) and fields["users", "email"] == (2, 0.5)
     forms = _rows(landed.timestamp_format_profile(spark, folder), "module", "form", "lines", "unparsed")
     assert ("Contacts", "iso_z", 6, 0) in forms and [r[2:] for r in forms if r[0] == "Deals" and r[3]] == [(1, 1)]
+
+
+def test_streams_of_verdicts_and_lines(spark):
+    b = LandingBuilder()
+    b.run(1, 1, "Contacts").page(1, "Contacts", 1, records=[{"id": "1"}, {"Modified_Time": "2024-01-01"}], copies=2)
+    b.run(2, 1, "Deals", hours=1).page(2, "Deals", 1, status=500, error="internal error")
+    path = b.land(spark)
+    assert _rows(streams.stream_page_cutoff(spark, path), "run_id", "complete") == [(1, True), (2, False)]
+    assert _rows(streams.stream_quarantine(spark, path), "seq") == [(2,)]
+    assert _rows(streams.stream_landing_dedup(spark, path), "seq") == [(1,), (2,)]
