@@ -179,9 +179,8 @@ def rank(index: DataFrame, items: DataFrame, top: int = 50) -> DataFrame:
     documents, tokens = about.agg(F.sum("documents"), F.sum("tokens")).first()
     if not documents:
         return items.select("item_id", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("score")).limit(0)
-    # Items in groups of bounded size; each group meets each segment once.
-    queries = items.select("item", F.floor(F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy("item")) / ITEMS).alias("number"), F.spark_partition_id().alias("part"), F.explode("terms").alias("term"))
-    queries = stored(queries.select("item", F.concat_ws("-", "part", "number").alias("group"), "term"), "search-terms")
+    # Items in groups of bounded size, all terms of an item in one; each group meets each segment once.
+    queries = stored(items.select("item", F.expr(f"item div {ITEMS}").alias("group"), F.explode("terms").alias("term")), "search-terms")
     held = index.join(queries.select("term").distinct(), "term", "left_semi")
     frequency = held.groupBy("term").agg(F.sum("documents").alias("df"))
     weight = F.floor(1000 * F.log((2 * F.lit(documents) + 2) / (2 * F.col("df") + 1))).cast("long")
