@@ -54,6 +54,16 @@ def test_responses_sync_under_the_sources_module_names(spark):
     assert _rows(store.read("deals_raw"), "record_id") == [("D1",)]
 
 
+def test_bodies_reach_python_in_small_batches(spark):
+    rows = [(1, 1, 1, "Contacts", 1, 200, T0, '{"data": [{"id": "1"}]}')]
+    responses = spark.createDataFrame(rows, "response_id long, job_id long, run_id long, module string, page_no int, http_status int, fetched_at timestamp_ntz, body string")
+    pages = response_pages(responses)
+    assert _rows(pages, "page_no", "records") == [(1, ['{"id": "1"}'])]
+    # An Arrow batch would hold up to 10,000 bodies at once.
+    plan = pages._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_page_files_to_the_next_extraction_bound(spark):
     root = Path(tempfile.mkdtemp(prefix="tidemark-pages-"))
     folder = root / "module=People" / "run_id=1"

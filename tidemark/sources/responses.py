@@ -1,8 +1,8 @@
 """Raw page responses: one row per request, with the response body as it came.
 
 A request that failed is tried again and leaves a row for each try. The last response of a page
-counts. A body is taken apart in Arrow batches of Python, as no built-in function keeps the exact
-text of an array's elements.
+counts. A body is taken apart in Python, as no built-in function keeps the exact text of an array's
+elements.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import re
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,11 +76,8 @@ def envelope(body: str | None) -> tuple[bool, bool, list[str]]:
 
 def response_pages(responses: DataFrame) -> DataFrame:
     """One row per run and page with its records, from the response with the greatest `response_id`."""
-
-    @F.pandas_udf("readable boolean, more_records boolean, records array<string>")
-    def envelopes(bodies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([envelope(b) for b in bodies], columns=["readable", "more_records", "records"])
-
+    # Not in Arrow batches: these hold thousands of bodies, each with up to 200 records.
+    envelopes = F.udf(envelope, "readable boolean, more_records boolean, records array<string>", useArrow=False)
     last = last_write_per_key(responses, ["run_id", "page_no"], "response_id")
     read = last.withColumn("body", F.when(F.col("http_status") == 200, F.col("body"))).withColumn("page", envelopes("body"))
     unreadable = (F.col("http_status") == 200) & ~F.col("page.readable")
