@@ -62,6 +62,21 @@ def test_a_stop_between_two_runs_leaves_the_first_one_complete(spark, monkeypatc
         assert _rows(store.read(table), *columns) == _rows(straight.read(table), *columns)
 
 
+def test_a_runs_write_reads_no_other_runs_rows(spark, monkeypatch):
+    insert, plans = TableStore.insert, []
+
+    def watched(self, table, rows):
+        if table in ("contacts_raw", "deals_raw", "users_raw"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        insert(self, table, rows)
+
+    monkeypatch.setattr(TableStore, "insert", watched)
+    lnd = _landing(spark)
+    sync_handler(lnd, _store(spark), run_by_run=True)(lnd.runs, 0)
+    assert len(plans) == 4
+    assert all("PartitionFilters: [isnotnull(batch" in plan for plan in plans)
+
+
 def test_each_landed_line_passes_once_across_restarts(spark):
     lines = _landing(spark).records
     root = f"{shared_folder(spark)}/tests/{uuid.uuid4().hex[:10]}"
