@@ -7,7 +7,7 @@ from test_sync import _landing, _rows
 from tidemark.sinks.scratch import shared_folder
 from tidemark.plans.sync import sync_pending
 from tidemark.sinks.tables import TableStore
-from tidemark.streaming.runs import STATE_STORE, dedup_lines, marker_stream, run_stream, sync_handler
+from tidemark.streaming.runs import STATE_STORE, dedup_lines, line_stream, marker_stream, run_stream, sync_handler
 
 
 def _store(spark):
@@ -88,3 +88,15 @@ def test_each_landed_line_passes_once_across_restarts(spark):
     out = spark.read.schema(lines.schema).parquet(f"{root}/out")
     assert sorted(r.seq for r in out.collect()) == sorted({r.seq for r in lines.collect()})
     assert spark.conf.get(STATE_STORE) == before
+
+
+def test_waiting_line_files_share_a_batch(spark):
+    lines = _landing(spark).records
+    root = f"{shared_folder(spark)}/tests/{uuid.uuid4().hex[:10]}"
+    for _ in range(3):
+        lines.coalesce(1).write.mode("append").parquet(f"{root}/landed")
+    query = dedup_lines(line_stream(spark, f"{root}/landed", lines.schema, is_file=False), f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3 * lines.count()]
+    out = spark.read.schema(lines.schema).parquet(f"{root}/out")
+    assert sorted(r.seq for r in out.collect()) == sorted({r.seq for r in lines.collect()})
