@@ -4,8 +4,10 @@ import uuid
 import pytest
 from test_sync import _landing, _rows
 
+from tidemark.operators.pages import lines_of_complete_runs, page_verdicts
+from tidemark.plans.replay import Replay
+from tidemark.plans.sync import freeze, sync_pending
 from tidemark.sinks.scratch import shared_folder
-from tidemark.plans.sync import sync_pending
 from tidemark.sinks.tables import TableStore
 from tidemark.streaming.runs import STATE_STORE, dedup_lines, line_stream, marker_stream, run_stream, sync_handler
 
@@ -100,3 +102,13 @@ def test_waiting_line_files_share_a_batch(spark):
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3 * lines.count()]
     out = spark.read.schema(lines.schema).parquet(f"{root}/out")
     assert sorted(r.seq for r in out.collect()) == sorted({r.seq for r in lines.collect()})
+
+
+def test_runs_are_broadcast_to_lines_and_kept_in_one_part(spark):
+    lnd = _landing(spark)
+    path = f"{shared_folder(spark)}/tests/{uuid.uuid4().hex[:10]}"
+    lnd.users.write.parquet(path)
+    lines = lines_of_complete_runs(spark.read.parquet(path), page_verdicts(lnd.runs, lnd.pages))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "BuildLeft" not in plan
+    assert freeze(Replay(lnd)).rdd.getNumPartitions() == 1
