@@ -1,5 +1,6 @@
 import tempfile
 import uuid
+from dataclasses import replace
 
 import pytest
 from test_sync import _landing, _rows
@@ -112,3 +113,12 @@ def test_runs_are_broadcast_to_lines_and_kept_in_one_part(spark):
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "BuildLeft" not in plan
     assert freeze(Replay(lnd)).rdd.getNumPartitions() == 1
+
+
+def test_lines_of_one_file_are_parsed_in_many_tasks(spark):
+    lnd = _landing(spark)
+    path = f"{shared_folder(spark)}/tests/{uuid.uuid4().hex[:10]}"
+    lnd.records.coalesce(1).write.parquet(path)
+    plan = Replay(replace(lnd, records=spark.read.parquet(path))).record_lines._jdf.queryExecution().optimizedPlan().toString()
+    # Operators are listed from the last to the first: the payloads are parsed after the lines are spread.
+    assert 0 <= plan.find("is_object") < plan.find("RepartitionByExpression [seq")
