@@ -3,11 +3,13 @@ import uuid
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 from test_sync import _landing, _rows
 
 from tidemark.operators.pages import lines_of_complete_runs, page_verdicts
 from tidemark.plans.replay import Replay
 from tidemark.plans.sync import freeze, sync_pending
+from tidemark.sinks import tables
 from tidemark.sinks.scratch import shared_folder
 from tidemark.sinks.tables import TableStore
 from tidemark.streaming.runs import STATE_STORE, dedup_lines, line_stream, marker_stream, run_stream, sync_handler
@@ -122,3 +124,27 @@ def test_lines_of_one_file_are_parsed_in_many_tasks(spark):
     plan = Replay(replace(lnd, records=spark.read.parquet(path))).record_lines._jdf.queryExecution().optimizedPlan().toString()
     # Operators are listed from the last to the first: the payloads are parsed after the lines are spread.
     assert 0 <= plan.find("is_object") < plan.find("RepartitionByExpression [seq")
+
+
+def _store_with_replaced_rows(spark):
+    lnd, store = _landing(spark), _store(spark)
+    sync_pending(lnd, store)
+    again = store.batches("contacts_raw").drop("batch", "replaces").withColumn("run_id", F.lit(99).cast("bigint"))
+    store.write("contacts_raw", again, 99)
+    store.define_views()
+    assert store.batches("contacts_raw").where("replaces IS NOT NULL").count() > 0
+    return store
+
+
+def test_many_replaced_rows_stay_out_of_the_driver(spark, monkeypatch):
+    store = _store_with_replaced_rows(spark)
+
+    def plan():
+        return store.read("contacts_raw")._jdf.queryExecution().executedPlan().toString()
+
+    columns = store.read("contacts_raw").columns
+    few, rows = plan(), _rows(store.read("contacts_raw"), *columns)
+    monkeypatch.setattr(tables, "BROADCAST_REPLACED", 0)
+    store.define_views()
+    assert "BroadcastHashJoin" in few and "Broadcast" not in plan()
+    assert _rows(store.read("contacts_raw"), *columns) == rows
