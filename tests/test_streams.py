@@ -9,6 +9,7 @@ from test_sync import _landing, _rows
 from tidemark.operators.pages import lines_of_complete_runs, page_verdicts
 from tidemark.plans.replay import Replay
 from tidemark.plans.sync import freeze, sync_pending
+from tidemark.schemas import OWNER_MAPPING_VIEW
 from tidemark.sinks import tables
 from tidemark.sinks.scratch import shared_folder
 from tidemark.sinks.tables import TableStore
@@ -148,3 +149,13 @@ def test_many_replaced_rows_stay_out_of_the_driver(spark, monkeypatch):
     store.define_views()
     assert "BroadcastHashJoin" in few and "Broadcast" not in plan()
     assert _rows(store.read("contacts_raw"), *columns) == rows
+
+
+def test_the_owner_mapping_joins_many_replaced_rows_where_they_are(spark, monkeypatch):
+    store = _store_with_replaced_rows(spark)
+    rows = _rows(store.read(OWNER_MAPPING_VIEW), "owner_id", "owner_name", "email")
+    monkeypatch.setattr(tables, "BROADCAST_REPLACED", 0)
+    store.define_views()
+    mapping = store.read(OWNER_MAPPING_VIEW)
+    assert "strategy=merge" in mapping._jdf.queryExecution().optimizedPlan().toString()
+    assert _rows(mapping, "owner_id", "owner_name", "email") == rows
