@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from test_sync import _landing, _rows
 
 from tidemark.operators.pages import lines_of_complete_runs, page_verdicts
+from tidemark.plans import sync
 from tidemark.plans.replay import Replay
 from tidemark.plans.sync import freeze, sync_pending
 from tidemark.schemas import OWNER_MAPPING_VIEW
@@ -159,3 +160,15 @@ def test_the_owner_mapping_joins_many_replaced_rows_where_they_are(spark, monkey
     mapping = store.read(OWNER_MAPPING_VIEW)
     assert "strategy=merge" in mapping._jdf.queryExecution().optimizedPlan().toString()
     assert _rows(mapping, "owner_id", "owner_name", "email") == rows
+
+
+def test_a_sync_keeps_each_payload_once(spark, monkeypatch):
+    kept = []
+
+    def watched(replay):
+        kept.append([c for lines in (replay.record_lines, replay.user_lines) for c in lines.columns if c.startswith("payload")])
+        return freeze(replay)
+
+    monkeypatch.setattr(sync, "freeze", watched)
+    sync_pending(_landing(spark), _store(spark))
+    assert kept == [["payload_json", "payload_json"]]
